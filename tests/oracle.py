@@ -22,7 +22,7 @@ def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -56,7 +56,12 @@ def rows(df: pd.DataFrame) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((x is None, str(x) if not isinstance(x, (int, float)) else x) for x in row)
+    return tuple(
+        (x is None, "" if x is None else (float(x) if isinstance(x, (int, float)) else str(x)))
+        if not isinstance(x, (int, float)) or isinstance(x, bool)
+        else (False, float(x))
+        for x in row
+    )
 
 
 def assert_same(spark_df, duck: pd.DataFrame, rel: float = 1e-9, abs_: float = 1e-9, ordered: bool = False) -> None:
@@ -69,7 +74,9 @@ def assert_same(spark_df, duck: pd.DataFrame, rel: float = 1e-9, abs_: float = 1
         a, b = sorted(a, key=_key), sorted(b, key=_key)
     for i, (x, y) in enumerate(zip(a, b)):
         for j, (u, v) in enumerate(zip(x, y)):
-            if isinstance(u, float) or isinstance(v, float):
+            numeric = isinstance(u, (int, float)) and isinstance(v, (int, float))
+            numeric = numeric and not isinstance(u, bool) and not isinstance(v, bool)
+            if isinstance(u, float) or isinstance(v, float) or (u is None) != (v is None) or numeric:
                 if u is None or v is None:
                     assert u is None and v is None, (i, got.columns[j], x, y)
                 else:
