@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from retailcast.session import checkpoint_root
+
 #: Largest offset table that is broadcast; above this a shuffle join is used.
 BROADCAST_ROWS = 200_000
 
@@ -105,6 +107,7 @@ def global_positions(
     to be deterministic. Sum columns are summed as numbers, NULL as 0.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     groups, sums = list(groups), list(sums)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key_order = [F.col(g).asc_nulls_first() for g in groups] + list(order)
