@@ -9,6 +9,7 @@ from retailcast.functions.columns import (
     one_hot,
     pad_id,
     parse_date,
+    parse_iso_date,
     safe_name,
     seeded_uniform,
     var_samp_exact,
@@ -23,6 +24,7 @@ __all__ = [
     "one_hot",
     "pad_id",
     "parse_date",
+    "parse_iso_date",
     "safe_name",
     "seeded_uniform",
     "var_samp_exact",

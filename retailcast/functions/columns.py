@@ -28,16 +28,22 @@ def pad_id(col: str | Column, width: int = 10) -> Column:
     return F.lpad(s, F.greatest(F.length(s), F.lit(width)), "0")
 
 
+def parse_iso_date(col: str | Column) -> Column:
+    """``y-M-d`` dates, with or without zero padding; NULL otherwise."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(c.rlike(r"^[0-9]{1,4}-[0-9]{1,2}-[0-9]{1,2}$"), F.try_to_date(c, "y-M-d"))
+
+
 def parse_date(col: str | Column) -> Column:
     """ISO dates with or without zero padding, or month/day/year text."""
     c = F.col(col) if isinstance(col, str) else col
     iso = F.when(
         c.rlike(r"^\s*[0-9]{1,4}-[0-9]{1,2}-[0-9]{1,2}\s*$"),
-        F.try_to_date(F.trim(c), F.lit("y-M-d")),
+        F.try_to_date(F.trim(c), "y-M-d"),
     )
     us = F.when(
         c.rlike(r"^\s*[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\s*$"),
-        F.try_to_date(F.trim(c), F.lit("M/d/y")),
+        F.try_to_date(F.trim(c), "M/d/y"),
     )
     return F.coalesce(iso, us)
 
