@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -459,3 +460,14 @@ def sample_run_report(samples: DataFrame) -> DataFrame:
         F.count_if(F.col("num_past_orders") == 0).alias("n_no_history"),
         F.sum("num_past_orders").cast("bigint").alias("sum_lines"),
     )
+
+
+def record_layout(samples: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Samples in the stored-record layout: keys, ``outcome`` and the named
+    features, where ``dept_is_<slug>`` is the department one-hot."""
+    renamed = {f"dept_share_{_slug(d)}": f"dept_is_{_slug(d)}" for d in TARGET_DEPARTMENTS}
+    cols = [F.col(k) for k in KEYS] + [F.col("outcome")]
+    for f in features:
+        src = next((s for s, t in renamed.items() if t == f), f)
+        cols.append(F.col(src).cast("double").alias(f))
+    return samples.select(*cols)
