@@ -29,9 +29,22 @@ BROADCAST_ROWS = 200_000
 
 
 def _local_numbering(groups: list[str], sums: list[str]):
+    # Everything the task needs is defined in here, so the function ships to
+    # the Python workers by value and does not need this package installed.
+    def _same_key(a: tuple, b: tuple) -> bool:
+        import pandas as pd
+
+        return all((pd.isna(x) and pd.isna(y)) or x == y for x, y in zip(a, b))
+
+    def _eq(series, value):
+        import pandas as pd
+
+        if pd.isna(value):
+            return series.isna().to_numpy()
+        return (series == value).fillna(False).to_numpy()
+
     def run(batches):
         import numpy as np
-        import pandas as pd
         from pyspark import TaskContext
 
         pid = TaskContext.get().partitionId()
@@ -44,10 +57,13 @@ def _local_numbering(groups: list[str], sums: list[str]):
             if groups:
                 g = pdf.groupby(groups, sort=False, dropna=False)
                 pos = g.cumcount().to_numpy().astype("int64")
-                cums = {c: g[c].cumsum().to_numpy() for c in sums}
+                filled = pdf[sums].fillna(0)
+                cums = {
+                    c: filled[c].groupby([pdf[k] for k in groups], sort=False, dropna=False).cumsum().to_numpy()
+                    for c in sums
+                }
                 first_key = tuple(pdf.iloc[0][groups].tolist())
                 last_key = tuple(pdf.iloc[-1][groups].tolist())
-                same = (pdf[groups].iloc[:, 0] if len(groups) == 1 else None)
                 if prev_key is not None and _same_key(first_key, prev_key):
                     mask = np.ones(len(pdf), dtype=bool)
                     for col, val in zip(groups, first_key):
@@ -55,7 +71,6 @@ def _local_numbering(groups: list[str], sums: list[str]):
                     pos = pos + np.where(mask, carry_pos, 0)
                     for c in sums:
                         cums[c] = cums[c] + np.where(mask, carry[c], 0)
-                del same
                 mask_last = np.ones(len(pdf), dtype=bool)
                 for col, val in zip(groups, last_key):
                     mask_last &= _eq(pdf[col], val)
@@ -78,20 +93,6 @@ def _local_numbering(groups: list[str], sums: list[str]):
     return run
 
 
-def _same_key(a: tuple, b: tuple) -> bool:
-    import pandas as pd
-
-    return all((pd.isna(x) and pd.isna(y)) or x == y for x, y in zip(a, b))
-
-
-def _eq(series, value):
-    import pandas as pd
-
-    if pd.isna(value):
-        return series.isna().to_numpy()
-    return (series == value).fillna(False).to_numpy()
-
-
 def global_positions(
     df: DataFrame,
     order: Sequence[Column],
@@ -135,7 +136,7 @@ def global_positions(
     before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*groups)
     offsets = stats.select(
-        "_pid",
+        F.col("_pid").alias("_opid"),
         *[F.col(g).alias(f"_g_{g}") for g in groups],
         F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"),
         F.sum("_cnt").over(whole).alias("group_rows"),
@@ -143,7 +144,7 @@ def global_positions(
         *[F.sum(f"_tot_{c}").over(whole).alias(f"group_{c}") for c in sums],
     )
     small = offsets.count() <= BROADCAST_ROWS
-    cond = local["_pid"] == offsets["_pid"]
+    cond = local["_pid"] == offsets["_opid"]
     for g in groups:
         cond = cond & local[g].eqNullSafe(offsets[f"_g_{g}"])
     joined = local.join(F.broadcast(offsets) if small else offsets, cond, "inner")
