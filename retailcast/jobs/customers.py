@@ -195,3 +195,9 @@ ACTIVE_IN_ALL_YEARS_SQL = LINES_CTE + """
 , y AS (SELECT min(year(order_date)) AS y0, max(year(order_date)) AS y1 FROM lines),
 c AS (SELECT customer_id, count(DISTINCT year(order_date)) AS n_years, count(*) AS n_lines FROM lines GROUP BY 1)
 SELECT customer_id, CAST(n_years AS INTEGER) AS n_years, n_lines FROM c, y WHERE n_years = y1 - y0 + 1"""
+
+CLEAN_ORDER_LINES_REPORT_SQL = """WITH v AS (SELECT * FROM order_lines WHERE regexp_full_match(ilink, '[0-9]+'))
+SELECT (SELECT count(*) FROM order_lines) AS raw_rows,
+  (SELECT count(*) FROM order_lines) - (SELECT count(*) FROM v) AS invalid_customer,
+  (SELECT count(*) FROM v) - (SELECT count(*) FROM (SELECT DISTINCT * FROM v)) AS duplicates,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM v)) AS clean_rows"""

@@ -227,12 +227,14 @@ MONTHLY_CATEGORY_MIX_SQL = MONTHLY_CTE + f"""
 SELECT customer_id, department_name, year, month, {_mix_sql(True)}
 FROM mo GROUP BY customer_id, department_name, year, month"""
 
-MONTHLY_DATASET_SQL = MONTHLY_CTE + f"""
+_MONTHLY_JOINED = MONTHLY_CTE + f"""
 , s AS (SELECT customer_id, department_name, year, month, {_stats_sql()} FROM mo GROUP BY ALL),
 m AS (SELECT customer_id, department_name, year, month, {_mix_sql(True)} FROM mo GROUP BY ALL),
 j AS (
   SELECT * FROM s FULL OUTER JOIN m USING (customer_id, department_name, year, month)
-)
+)"""
+
+MONTHLY_DATASET_SQL = _MONTHLY_JOINED + """
 SELECT *, CAST(coalesce(department_name = 'Knit Tops', false) AS INTEGER) AS is_knit_tops,
   CAST(coalesce(department_name = 'Woven Shirts', false) AS INTEGER) AS is_woven_shirts,
   CAST(coalesce(department_name = 'Dresses', false) AS INTEGER) AS is_dresses,
@@ -253,3 +255,7 @@ SELECT b.customer_id, count(*) AS n_lines, CAST(sum(coalesce(shipped_sold_amt, 0
   stddev_samp(CAST(coalesce(shipped_sold_amt, 0) AS DOUBLE)) AS sd_sold,
   CAST(sum(coalesce(discount, 0)) AS DOUBLE) AS sum_discount, CAST(coalesce(any_value(nx.c), 0) AS BIGINT) AS next_count
 FROM b LEFT JOIN nx USING (customer_id) GROUP BY b.customer_id"""
+
+MONTHLY_DATASET_DROPPED_SQL = _MONTHLY_JOINED + """
+SELECT (SELECT count(*) FROM j) AS n_rows,
+  (SELECT count(*) FROM j) - (SELECT count(*) FROM j WHERE COLUMNS(*) IS NOT NULL) AS n_dropped"""

@@ -30,3 +30,7 @@ def test_clean_report_counts(spark, sf001):
     rep = J.clean_order_lines_report(spark, sf001).first()
     assert rep.raw_rows == rep.invalid_customer + rep.duplicates + rep.clean_rows
     assert rep.duplicates > 0
+
+
+def test_clean_report(spark, sf001):
+    assert_same(J.clean_order_lines_report(spark, sf001), duckdb_frame(sf001, J.CLEAN_ORDER_LINES_REPORT_SQL))

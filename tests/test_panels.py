@@ -42,3 +42,7 @@ def test_impute_uses_training_means_only(spark, sf001):
         present = pdf[pdf[c + "_raw"].notna()]
         assert (present[c] - present[c + "_raw"]).abs().max() < 1e-12
     assert got.filter(F.col("side").isNull()).count() == 0
+
+
+def test_monthly_dropped_count(spark, sf001):
+    assert_same(J.monthly_dataset_dropped(spark, sf001), duckdb_frame(sf001, J.MONTHLY_DATASET_DROPPED_SQL))
