@@ -69,7 +69,7 @@ def purchase_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_date_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted distinct window order dates, overall and in the department."""
-    return P.feature_rows(lines(spark, data_dir), TRAIN_RUN, P.date_list_columns())
+    return P.feature_rows(lines(spark, data_dir), TRAIN_RUN, P.date_list_columns(), with_dates=True)
 
 
 def department_daily_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -242,22 +242,28 @@ def window_aggregates(lines: DataFrame, cfg: SampleConfig) -> DataFrame:
     return stacked.groupBy("customer_id", "ref_date").agg(*aggs).filter(F.col("_spine") == 1).drop("_spine")
 
 
-def _dept_fields(cfg: SampleConfig) -> list[str]:
+def _dept_fields(with_dates: bool) -> list[str]:
     return (
         ["n"]
         + [f"s_{m}" for m in LOOKBACK_MEASURES]
         + ["last", "first", "days"]
         + [f"h_{c}" for c in HISTORY_DATES]
-        + ["dates", "label"]
+        + (["dates"] if with_dates else [])
+        + ["label"]
     )
 
 
-def spine_window_rows(lines: DataFrame, cfg: SampleConfig) -> DataFrame:
+def spine_window_rows(lines: DataFrame, cfg: SampleConfig, with_dates: bool = False) -> DataFrame:
     """One row per spine row (customer, department, ref_date) with the raw
     window aggregates: overall columns as ``all_*``, department ones as ``dep_*``.
+
+    The per-department values pass through an array of structs, which the
+    optimizer cannot prune field by field, so the date lists (a
+    ``collect_list`` that needs an object-based aggregate) are only carried
+    when ``with_dates`` asks for them.
     """
     agg = window_aggregates(lines, cfg)
-    fields = _dept_fields(cfg)
+    fields = _dept_fields(with_dates)
     per_dept = F.array(
         *[
             F.struct(
@@ -368,9 +374,10 @@ def date_list_columns() -> list[Column]:
     ]
 
 
-def feature_rows(lines: DataFrame, cfg: SampleConfig, columns: list[Column]) -> DataFrame:
-    """Spine rows with the given feature columns."""
-    return spine_window_rows(lines, cfg).select(*KEYS, *columns)
+def feature_rows(lines: DataFrame, cfg: SampleConfig, columns: list[Column], with_dates: bool = False) -> DataFrame:
+    """Spine rows with the given feature columns; ``with_dates`` when they
+    read the window date lists."""
+    return spine_window_rows(lines, cfg, with_dates).select(*KEYS, *columns)
 
 
 def eligible_spine(lines: DataFrame, cfg: SampleConfig) -> DataFrame:
