@@ -4,14 +4,18 @@ from retailcast.functions.columns import (
     blank_to_zero,
     bucket_other,
     customer_number,
+    date_slice,
     is_present,
+    normalized_name,
     nz,
     one_hot,
     pad_id,
+    pair_key,
     parse_date,
     parse_iso_date,
     safe_name,
     seeded_uniform,
+    split_pair_key,
     var_samp_exact,
 )
 
@@ -19,13 +23,17 @@ __all__ = [
     "blank_to_zero",
     "bucket_other",
     "customer_number",
+    "date_slice",
     "is_present",
+    "normalized_name",
     "nz",
     "one_hot",
     "pad_id",
+    "pair_key",
     "parse_date",
     "parse_iso_date",
     "safe_name",
     "seeded_uniform",
+    "split_pair_key",
     "var_samp_exact",
 ]

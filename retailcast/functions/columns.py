@@ -101,3 +101,36 @@ def var_samp_exact(n: Column, total: Column, total_sq: Column) -> Column:
     num = (n.cast("decimal(20,0)") * total_sq - total * total).cast("double")
     den = n.cast("double") * (n.cast("double") - 1.0)
     return F.when(n >= 2, F.greatest(num, F.lit(0.0)) / den)
+
+
+def date_slice(col: str | Column, start, end, closed: str = "left") -> Column:
+    """``start`` to ``end`` with the bounds given by ``closed``: ``'left'``
+    is [start, end), ``'both'`` [start, end], ``'neither'`` (start, end)."""
+    c = F.col(col) if isinstance(col, str) else col
+    lo, hi = F.lit(start), F.lit(end)
+    if closed == "left":
+        return (c >= lo) & (c < hi)
+    if closed == "both":
+        return (c >= lo) & (c <= hi)
+    if closed == "neither":
+        return (c > lo) & (c < hi)
+    raise ValueError(f"unknown bound convention {closed!r}")
+
+
+def pair_key(*cols: str | Column, sep: str = ":") -> Column:
+    """Key columns joined into one text key, for files that carry one."""
+    return F.concat_ws(sep, *[(F.col(c) if isinstance(c, str) else c).cast("string") for c in cols])
+
+
+def split_pair_key(col: str | Column, sep: str = ":") -> Column:
+    """The parts of a ``pair_key`` as an array of text."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.split(c, re.escape(sep))
+
+
+def normalized_name(name: str, suffix: str = "") -> str:
+    """Lower case, spaces as ``_``, a trailing ``_desc`` or ``_cd`` dropped,
+    then ``suffix`` appended."""
+    out = re.sub(r"\s+", "_", name.strip().lower())
+    out = re.sub(r"_(desc|cd)$", "", out)
+    return out + suffix

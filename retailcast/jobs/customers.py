@@ -30,6 +30,20 @@ def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*HEAD_COLUMNS)
 
 
+#: Customers drawn by ``sample_customers``, and the seed of the draw.
+SAMPLE_SIZE = 3000
+SAMPLE_SEED = 2017
+
+
+def sample_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean line (main columns) of 3,000 customers drawn at random
+    with a fixed seed: a study sample that keeps whole histories."""
+    from retailcast.plans.sampling import sample_customers as draw
+    from retailcast.sources.order_lines import HEAD_COLUMNS
+
+    return draw(lines(spark, data_dir), SAMPLE_SIZE, SAMPLE_SEED).select(*HEAD_COLUMNS)
+
+
 def clean_order_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows, rows dropped for an invalid customer, repeats dropped, rows kept."""
     return clean_report(raw_lines(spark, data_dir))

@@ -136,3 +136,36 @@ def pair_density(df: DataFrame, x: str, y: str, bins: int = 10) -> DataFrame:
         equal_width_bin(F.col(y), b["y0"], b["y1"], bins).alias("bin_y"),
     )
     return binned.groupBy("bin_x", "bin_y").agg(F.count(F.lit(1)).alias("n"))
+
+
+def zscores(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each column as ``(x - mean) / population deviation``, 0 for a
+    constant column. The means and deviations are one aggregate, read once
+    and inlined."""
+    row = df.agg(*[F.avg(c).alias(f"m_{c}") for c in columns],
+                 *[F.stddev_pop(c).alias(f"s_{c}") for c in columns]).first()
+    out = []
+    for c in columns:
+        m, s = row[f"m_{c}"], row[f"s_{c}"]
+        z = F.lit(0.0) if not s else (F.col(c).cast("double") - F.lit(float(m))) / F.lit(float(s))
+        out.append(F.when(F.col(c).isNull(), F.lit(None).cast("double")).otherwise(z).alias(c))
+    return df.select(*[c for c in df.columns if c not in columns], *out)
+
+
+def drop_all_zero(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows where at least one of ``columns`` is non-zero."""
+    keep = F.lit(False)
+    for c in columns:
+        keep = keep | F.coalesce(F.col(c) != 0, F.lit(False))
+    return df.filter(keep)
+
+
+def normalize_names(df: DataFrame, suffix: str = "") -> DataFrame:
+    """Columns renamed by ``normalized_name``; two columns mapping to the same
+    name is an error."""
+    from retailcast.functions.columns import normalized_name
+
+    mapping = {c: normalized_name(c, suffix) for c in df.columns}
+    if len(set(mapping.values())) != len(mapping):
+        raise ValueError(f"normalised names collide: {mapping}")
+    return df.withColumnsRenamed(mapping)

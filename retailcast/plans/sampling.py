@@ -99,3 +99,27 @@ def split_by_period(panel: DataFrame, year: int, month: int) -> DataFrame:
     """Adds ``side``: ``'test'`` for the holdout year and month, else ``'train'``."""
     test = (F.col("year") == year) & (F.col("month") == month)
     return panel.withColumn("side", F.when(test, "test").otherwise("train"))
+
+
+def sample_customers(lines: DataFrame, n: int, seed: int, customer: str = "customer_id") -> DataFrame:
+    """Every line of up to ``n`` customers drawn at random with ``seed``.
+
+    Customers are ordered by a seeded hash of their id (then the id), so the
+    same seed draws the same customers on any partitioning. The ``limit`` is
+    the sample size, kept as a bounded top-n per task; the lines follow by a
+    semi join, so each drawn customer keeps its whole history.
+    """
+    ids = lines.select(customer).distinct().filter(F.col(customer).isNotNull())
+    drawn = ids.orderBy(seeded_uniform(seed, customer), F.col(customer)).limit(n)
+    return lines.join(drawn, customer, "left_semi")
+
+
+def holdout_customers(customers: DataFrame, train: DataFrame, customer: str = "customer_id") -> DataFrame:
+    """Customers not on the training side (an anti join)."""
+    return customers.select(customer).distinct().join(train.select(customer), customer, "left_anti")
+
+
+def shuffle_rows(df: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
+    """Rows in a repeatable random order (seeded hash of the key, then the
+    key), for exports that must not follow any data order."""
+    return df.orderBy(seeded_uniform(seed, *keys), *[F.col(k).asc_nulls_first() for k in keys])
