@@ -32,7 +32,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailcast.functions.columns import bucket_other, var_samp_exact
+from retailcast.functions.columns import var_samp_exact
 from retailcast.schema import CATEGORY_MIX, TARGET_DEPARTMENTS, department_slug
 
 #: Largest set of reference dates broadcast to the window explode.
