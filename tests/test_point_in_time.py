@@ -55,6 +55,8 @@ def test_window_edges_by_hand(spark, sf0001):
                    shipped_sold_amt=Decimal(sold))
         return row
 
+    # Order lines made up for the test: one customer fixes the data extent,
+    # the other buys Dresses on days around r.
     days = {k: r + dt.timedelta(days=k) for k in (-60, -59, -1, 0, 29, 30)}
     rows = [line(1, dt.date(2018, 1, 1), "Pants"), line(1, dt.date(2018, 6, 30), "Pants")]
     rows += [line(2, d, "Dresses") for d in days.values()]
