@@ -31,7 +31,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailcast.functions.columns import nz
@@ -185,26 +185,43 @@ def customer_days(lines: DataFrame, cfg: SampleConfig, lo: dt.date, hi: dt.date,
     return src.groupBy("customer_id", "order_date").agg(*aggs)
 
 
-def _scope_aggregates(back: Column, ahead: Column, suffix: str, with_label: bool) -> list[Column]:
-    n = F.col(f"n{suffix}")
+def _scope_aggregates(back: Column, ahead: Column, with_dates: bool) -> list[Column]:
+    """Window aggregates of one scope row: lookback sums, latest, first and
+    number of active days, history flags, optionally the sorted dates, and
+    the label (bought in the scope on or after the reference date)."""
+    n = F.col("n")
     has = n > 0
     out = [
-        F.sum(F.when(back, n)).alias(f"n{suffix}"),
-        *[F.sum(F.when(back, F.col(f"s_{m}{suffix}"))).alias(f"s_{m}{suffix}") for m in LOOKBACK_MEASURES],
-        F.max(F.when(back & has, F.col("order_date"))).alias(f"last{suffix}"),
-        F.min(F.when(back & has, F.col("order_date"))).alias(f"first{suffix}"),
-        F.count(F.when(back & has, F.lit(1))).alias(f"days{suffix}"),
-        *[F.max(F.when(back, F.col(f"h_{c}{suffix}"))).alias(f"h_{c}{suffix}") for c in HISTORY_DATES],
-        F.array_sort(F.collect_list(F.when(back & has, F.col("order_date")))).alias(f"dates{suffix}"),
+        F.sum(F.when(back, n)).alias("n"),
+        *[F.sum(F.when(back, F.col(f"s_{m}"))).alias(f"s_{m}") for m in LOOKBACK_MEASURES],
+        F.max(F.when(back & has, F.col("order_date"))).alias("last"),
+        F.min(F.when(back & has, F.col("order_date"))).alias("first"),
+        F.count(F.when(back & has, F.lit(1))).alias("days"),
+        *[F.max(F.when(back, F.col(f"h_{c}"))).alias(f"h_{c}") for c in HISTORY_DATES],
     ]
-    if with_label:
-        out.append(F.max(F.when(ahead & has, F.lit(1))).alias(f"label{suffix}"))
+    if with_dates:
+        out.append(F.array_sort(F.collect_list(F.when(back & has, F.col("order_date")))).alias("dates"))
+    out.append(F.max(F.when(ahead & has, F.lit(1))).alias("label"))
     return out
 
 
-def window_aggregates(lines: DataFrame, cfg: SampleConfig) -> DataFrame:
-    """Per (customer, reference date) of eligible customers: window aggregates
-    overall (no suffix) and per target department (suffix ``__<slug>``).
+#: Scope of a window row: ``ALL`` for all of the customer's lines, else a
+#: target department.
+ALL = ""
+
+_PARTIALS = ["n"] + [f"s_{m}" for m in LOOKBACK_MEASURES] + [f"h_{c}" for c in HISTORY_DATES]
+
+
+def window_aggregates(lines: DataFrame, cfg: SampleConfig, with_dates: bool = False) -> DataFrame:
+    """Per (customer, reference date, scope) of eligible customers, where the
+    scope is ``ALL`` or a target department: the window aggregates.
+
+    Daily rows are split into one row per scope (a department scope only
+    on days with lines of that department), so one narrow aggregate of about
+    twenty functions serves every scope. Each scope row is exploded into the
+    reference dates whose lookback or label window holds its day. The days
+    are partitioned by customer first, so the explode and the aggregate run
+    in one stage without another shuffle.
     """
     ext = observed_extent(lines, cfg)
     if ext is None:
@@ -213,33 +230,41 @@ def window_aggregates(lines: DataFrame, cfg: SampleConfig) -> DataFrame:
     first_date = ext[0]
     days = customer_days(lines, cfg, lo, hi, first_date).repartition("customer_id")
 
-    # Every daily row feeds the reference dates whose windows contain it:
+    scopes = [F.struct(F.lit(ALL).alias("scope"), *[F.col(p).alias(p) for p in _PARTIALS])]
+    for dep in cfg.departments:
+        k = _slug(dep)
+        scopes.append(F.when(F.col(f"n__{k}") > 0, F.struct(
+            F.lit(dep).alias("scope"), *[F.col(f"{p}__{k}").alias(p) for p in _PARTIALS])))
+    scoped = days.filter(F.col("in_span") == 1).select(
+        "customer_id", "order_date", "min_birth",
+        F.explode(F.filter(F.array(*scopes), lambda x: x.isNotNull())).alias("_s"),
+    ).select("customer_id", "order_date", "min_birth", "_s.*")
+
+    # Every scope row feeds the reference dates whose windows contain it:
     # lookback for d < ref <= d + lookback - 1, label for d - lookahead + 1 <= ref <= d.
     d = F.col("order_date")
     c_lo = F.greatest(F.date_sub(d, cfg.lookahead - 1), F.lit(lo))
     c_hi = F.least(F.date_add(d, cfg.lookback - 1), F.lit(hi))
     empty = F.array().cast("array<date>")
-    contrib = (
-        days.filter(F.col("in_span") == 1)
-        .withColumn("ref_date", F.explode(F.when(c_lo <= c_hi, F.sequence(c_lo, c_hi)).otherwise(empty)))
-        .withColumn("_spine", F.lit(0))
-        .drop("eligible", "in_span")
-    )
+    contrib = scoped.withColumn(
+        "ref_date", F.explode(F.when(c_lo <= c_hi, F.sequence(c_lo, c_hi)).otherwise(empty))
+    ).withColumn("_spine", F.lit(0))
+    all_scopes = F.array(F.lit(ALL), *[F.lit(dep) for dep in cfg.departments])
     spine = (
         days.groupBy("customer_id")
         .agg(F.max("eligible").alias("eligible"))
         .filter(F.col("eligible") == 1)
         .select("customer_id", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("ref_date"))
+        .select("customer_id", "ref_date", F.explode(all_scopes).alias("scope"))
         .withColumn("_spine", F.lit(1))
     )
     stacked = contrib.unionByName(spine, allowMissingColumns=True)
     back = F.col("order_date") < F.col("ref_date")
     ahead = F.col("order_date") >= F.col("ref_date")
     aggs = [F.max("_spine").alias("_spine"), F.min(F.when(back, F.col("min_birth"))).alias("min_birth")]
-    aggs += _scope_aggregates(back, ahead, "", with_label=False)
-    for dep in cfg.departments:
-        aggs += _scope_aggregates(back, ahead, f"__{_slug(dep)}", with_label=True)
-    return stacked.groupBy("customer_id", "ref_date").agg(*aggs).filter(F.col("_spine") == 1).drop("_spine")
+    aggs += _scope_aggregates(back, ahead, with_dates)
+    grouped = stacked.groupBy("customer_id", "ref_date", "scope").agg(*aggs)
+    return grouped.filter(F.col("_spine") == 1).drop("_spine")
 
 
 def _dept_fields(with_dates: bool) -> list[str]:
@@ -257,25 +282,26 @@ def spine_window_rows(lines: DataFrame, cfg: SampleConfig, with_dates: bool = Fa
     """One row per spine row (customer, department, ref_date) with the raw
     window aggregates: overall columns as ``all_*``, department ones as ``dep_*``.
 
-    The per-department values pass through an array of structs, which the
-    optimizer cannot prune field by field, so the date lists (a
-    ``collect_list`` that needs an object-based aggregate) are only carried
-    when ``with_dates`` asks for them.
+    The all-lines scope row is attached to the department rows of the same
+    (customer, reference date) by a window. The rows are already partitioned
+    by customer, so the window only sorts within tasks. The date lists (a
+    ``collect_list``, which needs an object-based aggregate) are computed
+    only when ``with_dates`` asks for them.
     """
-    agg = window_aggregates(lines, cfg)
+    agg = window_aggregates(lines, cfg, with_dates)
     fields = _dept_fields(with_dates)
-    per_dept = F.array(
-        *[
-            F.struct(
-                F.lit(dep).alias("department_name"),
-                *[F.col(f"{f}__{_slug(dep)}").alias(f"dep_{f}") for f in fields],
-            )
-            for dep in cfg.departments
-        ]
-    )
-    overall = [F.col(f).alias(f"all_{f}") for f in fields if f != "label"]
-    return agg.select(
-        "customer_id", "ref_date", *overall, F.col("min_birth").alias("all_min_birth"), F.inline(per_dept)
+    overall = [f for f in fields if f != "label"]
+    w = Window.partitionBy("customer_id", "ref_date")
+    whole = F.first(
+        F.when(F.col("scope") == ALL, F.struct(*[F.col(f) for f in overall], F.col("min_birth"))), ignorenulls=True
+    ).over(w)
+    rows = agg.withColumn("_all", whole).filter(F.col("scope") != ALL)
+    return rows.select(
+        "customer_id", "ref_date",
+        *[F.col(f"_all.{f}").alias(f"all_{f}") for f in overall],
+        F.col("_all.min_birth").alias("all_min_birth"),
+        F.col("scope").alias("department_name"),
+        *[F.col(f).alias(f"dep_{f}") for f in fields],
     )
 
 
