@@ -12,11 +12,11 @@ key once, however often it holds it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailcast.llm.arrays import lists, runs
@@ -30,8 +30,8 @@ ANSWER = (pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.in
 FOUND = "doc bigint, mark bigint, places array<int>"
 
 
-def keyed(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """Documents as (``doc``, ``mark``, ``text``), dealt by the first two.
+def keyed(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", more: Sequence[Column] = ()) -> DataFrame:
+    """Documents as (``doc``, ``mark``, ``text``, and what ``more`` names), dealt by the first two.
 
     ``mark`` hashes the text, so two texts under one id stay apart, and rows
     that repeat in both are one document. A null id sorts before all others;
@@ -40,7 +40,7 @@ def keyed(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFr
     n = partitions(docs.sparkSession)
     body = F.coalesce(F.col(text), F.lit(""))
     ids = F.coalesce(F.col(doc_id).cast("long"), F.lit(-(1 << 63)))
-    return docs.select(ids.alias("doc"), F.xxhash64(body).alias("mark"), body.alias("text")).repartition(n, "doc", "mark")
+    return docs.select(ids.alias("doc"), F.xxhash64(body).alias("mark"), body.alias("text"), *more).repartition(n, "doc", "mark")
 
 
 def once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

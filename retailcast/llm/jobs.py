@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailcast.llm import byte_strings, mixing, ngram_join, passages, quality, sharding
+from retailcast.llm import byte_strings, line_templates, mixing, ngram_join, packing, passages, quality, sharding
 from retailcast.llm.tables import SPACE, read_table, saved
 
 #: Weights of the corpus mixture; whatever isn't named weighs 1.
@@ -66,3 +68,19 @@ def unrepeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A digest of every text without byte strings that occur twice: see ``byte_strings``."""
     kept = byte_strings.remove_repeated_strings(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A digest of every text without lines of common templates: see ``line_templates``."""
+    kept = line_templates.remove_template_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """All documents as tokens in sequences of 2048: see ``packing``.
+
+    ``tokenizer`` is the path of a byte-level BPE file, by default
+    ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack(packing.pieces(read_table(spark, data_dir, "documents"), path))
