@@ -7,7 +7,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 #: Texts are handled in slices of about this many bytes, which bounds a task's memory.
 SLICE_BYTES = 8 << 20
@@ -45,11 +44,22 @@ def word_lists(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
     return counts.astype(np.int64), flat.filter(full).dictionary_encode()
 
 
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string: the sum of scrambled (byte, position) pairs."""
+    raw = strings.cast(pa.large_binary())
+    if not len(raw):
+        return np.zeros(0, np.uint64)
+    ends = np.frombuffer(raw.buffers()[1], np.int64)[raw.offset : raw.offset + len(raw) + 1]
+    size = np.diff(ends)
+    letters = np.frombuffer(raw.buffers()[2], np.uint8)[ends[0] : ends[-1]].astype(np.uint64) if ends[-1] > ends[0] else np.zeros(0, np.uint64)
+    place = np.arange(len(letters)) - np.repeat(ends[:-1] - ends[0], size)
+    total = np.concatenate([[np.uint64(0)], np.cumsum(mix64(letters + (place.astype(np.uint64) << np.uint64(8)) + np.uint64(1)), dtype=np.uint64)])
+    return mix64(total[ends[1:] - ends[0]] - total[ends[:-1] - ends[0]] + size.astype(np.uint64))
+
+
 def hashes(words: pa.DictionaryArray) -> np.ndarray:
     """A 64-bit hash of each word; every distinct word is hashed once."""
-    each = words.dictionary.cast(pa.large_binary()).to_pylist()
-    table = np.fromiter(map(xxhash.xxh3_64_intdigest, each), np.uint64, len(each))
-    return table[words.indices.to_numpy()] if each else np.zeros(0, np.uint64)
+    return string_hashes(words.dictionary)[words.indices.to_numpy()]
 
 
 def windows(codes: np.ndarray, size: int) -> np.ndarray:

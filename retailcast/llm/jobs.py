@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailcast.llm import byte_strings, line_templates, mixing, ngram_join, packing, passages, quality, sharding
+from retailcast.llm import byte_strings, language_model, line_templates, mixing, ngram_join, packing, passages, quality, sharding
 from retailcast.llm.tables import SPACE, read_table, saved
 
 #: Weights of the corpus mixture; whatever isn't named weighs 1.
@@ -84,3 +84,8 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None =
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return packing.pack(packing.pieces(read_table(spark, data_dir, "documents"), path))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document, with a tenth held out: see ``language_model``."""
+    return language_model.score_texts(read_table(spark, data_dir, "documents"))
