@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailcast.llm import byte_strings, language_model, line_templates, mixing, ngram_join, packing, passages, quality, sharding
+from retailcast.llm import byte_strings, language_model, line_templates, mixing, ngram_join, packing, passages, quality, sharding, vector_search
 from retailcast.llm.tables import SPACE, read_table, saved
 
 #: Weights of the corpus mixture; whatever isn't named weighs 1.
@@ -89,3 +89,14 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None =
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of every document, with a tenth held out: see ``language_model``."""
     return language_model.score_texts(read_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, among all: see ``vector_search``.
+
+    Components are scaled by 256 and rounded down, so scores are exact.
+    """
+    vectors = read_table(spark, data_dir, "embeddings")
+    finite = lambda x: ~F.isnan(x) & (F.abs(x) < float("inf"))
+    scaled = F.transform("embedding", lambda x: F.when(finite(x), F.floor(x.cast("double") * 256).cast("double")))
+    return vector_search.top_k(vectors.select("vec_id", scaled.alias("embedding")), F.col("vec_id") % 50 == 0)

@@ -350,3 +350,16 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     ids = {c: F.when(F.col(c) != -(1 << 63), F.col(c)) for c in ("doc", "first")}
     out = labelled.join(first, "label", "left").withColumn("first", F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("doc")))
     return out.select(ids["doc"].alias(doc_id), "mark", "n_shingles", ids["first"].alias("component_id"))
+
+
+def keep_first(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """One row of each group of ``near_duplicates``, that of the smallest ``doc_id``.
+
+    Texts without words are similar to nothing, so all of them stay, but of rows that
+    repeat in id and text one is kept.
+    """
+    key = F.coalesce(F.col(doc_id).cast("long"), F.lit(-(1 << 63)))
+    groups = near_duplicates(docs, text, doc_id).where(F.col("component_id").eqNullSafe(F.col(doc_id)))
+    first = groups.groupBy(key.alias("_doc"), F.when(F.col("n_shingles") == 0, F.col("mark")).alias("_empty")).agg(F.min("mark").alias("_mark"))
+    marked = docs.withColumns({"_doc": key, "_mark": F.xxhash64(F.coalesce(F.col(text), F.lit("")))})
+    return marked.join(first.drop("_empty"), ["_doc", "_mark"], "left_semi").dropDuplicates(["_doc", "_mark"]).drop("_doc", "_mark")
