@@ -22,9 +22,6 @@ from pyspark.sql import functions as F
 from retailcast.llm.arrays import lists, runs
 from retailcast.llm.tables import partitions
 
-#: Buckets per shuffle partition: more of them even out and take less memory each.
-BUCKETS = 4
-
 PACKED = "bucket int, docs array<bigint>, marks array<bigint>, counts array<int>, keys array<bigint>, places array<int>"
 ANSWER = (pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.int32()))
 FOUND = "doc bigint, mark bigint, places array<int>"
@@ -167,5 +164,6 @@ def repeated(packed: DataFrame, buckets: int, earliest_stays: bool) -> DataFrame
 
 
 def buckets(df: DataFrame) -> int:
-    """Number of buckets to deal keys into."""
-    return BUCKETS * partitions(df.sparkSession)
+    """Number of buckets to deal keys into: one per shuffle partition, since
+    every bucket answers to every other, in a row each."""
+    return partitions(df.sparkSession)
