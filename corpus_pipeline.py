@@ -20,8 +20,11 @@ MIXTURE_SHARE = 0.8
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return quality.judge(saved(quality.measure(docs), "pipeline-quality")).where("kept").select(docs.columns)
+    """Documents that pass the quality rules.
+
+    Texts are measured twice, for the cut-offs and for the verdicts, which is cheaper than storing them in between.
+    """
+    return quality.judge(quality.measure(docs)).where("kept").select(docs.columns)
 
 
 def drop_template_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

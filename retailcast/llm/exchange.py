@@ -27,8 +27,8 @@ ANSWER = (pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.in
 FOUND = "doc bigint, mark bigint, places array<int>"
 
 
-def keyed(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", more: Sequence[Column] = ()) -> DataFrame:
-    """Documents as (``doc``, ``mark``, ``text``, and what ``more`` names), dealt by the first two.
+def keyed(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", more: Sequence[Column] = (), deal: bool = True) -> DataFrame:
+    """Documents as (``doc``, ``mark``, ``text``, and what ``more`` names), dealt by the first two if ``deal``.
 
     ``mark`` hashes the text, so two texts under one id stay apart, and rows
     that repeat in both are one document. A null id sorts before all others;
@@ -37,7 +37,8 @@ def keyed(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", more: Seq
     n = partitions(docs.sparkSession)
     body = F.coalesce(F.col(text), F.lit(""))
     ids = F.coalesce(F.col(doc_id).cast("long"), F.lit(-(1 << 63)))
-    return docs.select(ids.alias("doc"), F.xxhash64(body).alias("mark"), body.alias("text"), *more).repartition(n, "doc", "mark")
+    rows = docs.select(ids.alias("doc"), F.xxhash64(body).alias("mark"), body.alias("text"), *more)
+    return rows.repartition(n, "doc", "mark") if deal else rows
 
 
 def once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

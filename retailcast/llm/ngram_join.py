@@ -331,7 +331,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     none and is similar to nothing. ``block`` is the most sets that one task joins at once.
     """
     n = exchange.buckets(docs)
-    corpus = exchange.keyed(docs, text, doc_id)
+    corpus = exchange.keyed(docs, text, doc_id, deal=False)
     described = saved(corpus.mapInArrow(_describe(words), "doc bigint, mark bigint, n_shingles bigint, id bigint"), "shingle-sets")
     counted = corpus.mapInArrow(_send(words, n), exchange.PACKED).groupBy("bucket").applyInArrow(_count(n), exchange.PACKED)
     live = saved(counted.groupBy("bucket").applyInArrow(_in_order(percent), ORDERED), "shared-ngrams")
