@@ -19,7 +19,7 @@ def customer_number(col: str | Column) -> Column:
     ``'42'`` and ``'0000000042'`` give the same number.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("bigint"))
 
 
 def pad_id(col: str | Column, width: int = 10) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from retailcast.plans import customers as C
 from retailcast.sources.order_lines import clean_lines, clean_report, write_clean_table
 from retailcast.session import run_dir
 
+log = logging.getLogger(__name__)
+
 #: Date the demographic ages and card tenures are measured at: the data's end.
 AS_OF = dt.date(2018, 6, 30)
 
@@ -27,6 +30,7 @@ def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_lines(spark, data_dir)
     path = run_dir(spark, "clean_order_lines")
     write_clean_table(clean_lines(raw), path)
+    log.info("clean order lines: %s", clean_report(raw).first().asDict())
     return spark.read.parquet(path).select(*HEAD_COLUMNS)
 
 

@@ -21,9 +21,6 @@ from retailcast.streaming import load_days as L
 
 log = logging.getLogger(__name__)
 
-#: Load days committed per Spark job when replaying the line history.
-DAYS_PER_JOB = 62
-
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "line_feed"))
@@ -75,11 +72,11 @@ APPEND_COLUMNS = ("customer_id", "order_key", "order_date", "loaded_at", "depart
 
 
 def append_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replays the order-line history load day by load day into a new line
-    table, then returns the table's main columns."""
+    """Appends every load day of the order lines to a new line table, then
+    returns the table's main columns."""
     root = run_dir(spark, "append_order_lines")
     load_log = L.LoadLog(spark, root)
-    L.run_load_days(raw_lines(spark, data_dir), load_log, DAYS_PER_JOB)
+    L.run_load_days(raw_lines(spark, data_dir), load_log)
     return load_log.table().select(*APPEND_COLUMNS)
 
 

@@ -15,7 +15,7 @@ from retailcast.plans import segments as P
 #: Seed of the first k-means start; later starts use the following seeds.
 SEED = 42
 #: k-means starts per k; the lowest-cost fit is kept.
-STARTS = 4
+STARTS = 10
 #: Segments of ``segment_customers``.
 SEGMENTS = 3
 ELBOW_KS = tuple(range(1, 9))

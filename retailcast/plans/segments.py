@@ -19,6 +19,7 @@ count-weighted mean distance to that cluster's cell centroids.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -48,15 +49,12 @@ def feature_points(df: DataFrame, features: Sequence[str], key: str = "customer_
 
 def best_kmeans(points: DataFrame, k: int, seed: int, starts: int, max_iter: int = 300) -> KMeansModel:
     """The fit with the lowest within-cluster sum of squares among
-    ``starts`` seeded k-means|| runs (ties: the first seed)."""
-    best: KMeansModel | None = None
-    for s in range(starts):
-        model = KMeans(k=k, seed=seed + s, maxIter=max_iter, featuresCol="features",
-                       predictionCol="cluster").fit(points)
-        if best is None or model.summary.trainingCost < best.summary.trainingCost:
-            best = model
-    assert best is not None
-    return best
+    ``starts`` seeded k-means|| runs (ties: the first seed), which run side by side."""
+    def fit(s: int) -> KMeansModel:
+        return KMeans(k=k, seed=seed + s, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(points)
+
+    with ThreadPoolExecutor(max_workers=max(1, starts)) as pool:
+        return min(pool.map(fit, range(starts)), key=lambda m: m.summary.trainingCost)
 
 
 def total_sum_of_squares(points: DataFrame, features: Sequence[str]) -> float:

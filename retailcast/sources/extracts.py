@@ -33,8 +33,9 @@ EXTRACT_COLUMNS = (
 #: Most header rows broadcast to the line join; above it a shuffle join is used.
 MAX_BROADCAST_FILES = 100_000
 
-#: One comma-delimited field after its separator: quoted, or free of commas and quotes.
-_CSV_FIELD = r',("(?:[^"]|"")*"|[^,"]*)'
+#: One comma-delimited field after its separator: quoted, or whatever stands before the next comma.
+#: The quoted part takes doubled quotes possessively, so long fields need no recursion.
+_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
 
 
 def split_fields(line: Column, pipe: Column) -> Column:
@@ -44,9 +45,10 @@ def split_fields(line: Column, pipe: Column) -> Column:
     )
 
 
-def unquote(field: Column) -> Column:
-    """Removes surrounding double quotes and un-doubles inner ones."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+def unquote(field: Column, pipe: Column) -> Column:
+    """Removes surrounding double quotes and un-doubles inner ones; fields of
+    pipe-delimited files are not quoted and stay as they are."""
+    quoted = ~pipe & field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
     inner = F.substring(field, 2, F.greatest(F.length(field) - 2, F.lit(0)))
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
@@ -65,19 +67,19 @@ def classify_lines(feed: DataFrame) -> DataFrame:
         F.col("raw_line").contains("|").alias("pipe"),
         F.transform(
             split_fields(F.col("raw_line"), F.col("raw_line").contains("|")),
-            lambda x: F.lower(F.trim(unquote(x))),
+            lambda x: F.lower(F.trim(unquote(x, F.col("raw_line").contains("|")))),
         ).alias("names"),
     )
     data = lines.filter(F.col("line_no") > 0)
     joined = join_small(data, header_names, ["file_name"], "left", MAX_BROADCAST_FILES)
     fields = split_fields(F.col("raw_line"), F.col("pipe"))
     with_fields = joined.select(
-        "file_name", "line_no", "raw_line", "names", fields.alias("fields")
+        "file_name", "line_no", "raw_line", "pipe", "names", fields.alias("fields")
     )
 
     def field(name: str) -> Column:
         idx = F.array_position(F.col("names"), name).cast("int")
-        return F.when(idx > 0, unquote(F.try_element_at(F.col("fields"), idx)))
+        return F.when(idx > 0, unquote(F.try_element_at(F.col("fields"), idx), F.col("pipe")))
 
     n_fields = F.size("fields").cast("int")
     expected = F.size("names").cast("int")

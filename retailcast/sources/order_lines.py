@@ -7,8 +7,6 @@ into the line table every other job reads.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,16 +62,6 @@ def clean_lines(raw: DataFrame) -> DataFrame:
     return out.select(*clean_columns())
 
 
-@dataclass(frozen=True)
-class CleanReport:
-    """Counts of one cleaning run."""
-
-    raw_rows: int
-    invalid_customer: int
-    duplicates: int
-    clean_rows: int
-
-
 def clean_report(raw: DataFrame) -> DataFrame:
     """One row: raw rows, rows dropped for the customer number, repeats dropped."""
     valid = customer_number("ilink").isNotNull()
@@ -90,16 +78,16 @@ def clean_report(raw: DataFrame) -> DataFrame:
     )
 
 
-def write_clean_table(clean: DataFrame, path: str, partitions: int | None = None) -> None:
+def write_clean_table(clean: DataFrame, path: str) -> None:
     """Writes the clean table clustered by customer and sorted by order date.
 
     Range partitioning on (customer, order date) keeps a customer's lines
     together while splitting a very large customer over several files, so
-    no single task holds a house account's whole history.
+    no single task holds a house account's whole history. The number of files
+    follows the size of the data.
     """
-    n = partitions or clean.sparkSession.sparkContext.defaultParallelism
     (
-        clean.repartitionByRange(n, "customer_id", "order_date")
+        clean.repartitionByRange("customer_id", "order_date")
         .sortWithinPartitions("customer_id", "order_date")
         .write.mode("errorifexists")
         .parquet(path)

@@ -56,9 +56,10 @@ def parse_records(records: DataFrame) -> DataFrame:
     raw ``record``.
     """
     parsed = records.select(
-        "shard", "line_no", "record", F.from_json("record", _RECORD_SCHEMA, _JSON_OPTIONS).alias("j")
+        "shard", "line_no", "record", F.from_json(F.concat(F.lit("["), "record", F.lit("]")), T.ArrayType(_RECORD_SCHEMA), _JSON_OPTIONS).alias("all")
     )
-    j = F.col("j")
+    # inside brackets, a record is valid only as exactly one object: text after it breaks the array
+    j = F.when(F.size("all") == 1, F.get("all", F.lit(0)))
     ilink = F.trim(j["ilink"]).try_cast("bigint")
     ref_date = parse_iso_date(F.trim(j["ref_date"]))
     outcome = F.trim(j["outcome"]).try_cast("double").cast("int")

@@ -14,9 +14,13 @@ Spark commits a write job as a whole, so a lost executor never leaves a
 half-written day behind. Only the pending days' partitions are read back,
 so the work per day does not grow with the table.
 
-Several pending days may be committed in one Spark job: days are
-independent, so the result is the same as running them one by one, with
-far fewer jobs. ``stream_load_days`` applies the same step to files landing
+The log also holds how many raw lines of a day were there when it was loaded.
+A day that has more (or fewer) lines by now is loaded again, so the rest of a
+load that arrived in parts is never lost.
+
+All pending days are committed in one Spark job, so a backlog costs one pass
+over the lines: days are independent, and the result is the same as running
+them one by one. ``stream_load_days`` applies the same step to files landing
 in a folder with Structured Streaming.
 """
 
@@ -35,6 +39,7 @@ from retailcast.sources.order_lines import RAW_COLUMNS, clean_columns
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("load_day", T.DateType()),
+        T.StructField("rows_seen", T.LongType()),
         T.StructField("rows_added", T.LongType()),
         T.StructField("committed_at", T.TimestampNTZType()),
     ]
@@ -68,14 +73,16 @@ class LoadLog:
         self.table_path = f"{root}/lines"
         self.log_path = f"{root}/load_log"
 
-    def done_days(self) -> set[dt.date]:
+    def done_days(self) -> dict[dt.date, int]:
+        """Loaded days with the raw lines that their latest run saw."""
         if not _exists(self.spark, self.log_path):
-            return set()
-        rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).select("load_day").distinct().collect()
-        return {r.load_day for r in rows}
+            return {}
+        runs = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+        latest = runs.groupBy("load_day").agg(F.max_by("rows_seen", "committed_at").alias("rows_seen"))
+        return {r.load_day: r.rows_seen for r in latest.collect()}
 
-    def record(self, days: Sequence[dt.date], added: dict[dt.date, int]) -> None:
-        rows = [(d, int(added.get(d, 0)), dt.datetime.now()) for d in days]
+    def record(self, days: Sequence[dt.date], seen: dict[dt.date, int], added: dict[dt.date, int]) -> None:
+        rows = [(d, int(seen.get(d, 0)), int(added.get(d, 0)), dt.datetime.now()) for d in days]
         self.spark.createDataFrame(rows, LOG_SCHEMA).write.mode("append").parquet(self.log_path)
 
     def table(self) -> DataFrame:
@@ -96,20 +103,28 @@ def table_rows(raw: DataFrame) -> DataFrame:
     ).select(*table_columns())
 
 
-def pending_days(raw: DataFrame, log: LoadLog) -> list[dt.date]:
-    """Load days present in ``raw`` and not yet done, in calendar order.
+def day_sizes(raw: DataFrame) -> dict[dt.date, int]:
+    """Raw lines per load day: a calendar, a few hundred values per year."""
+    return {r.load_day: r["count"] for r in raw.groupBy(load_day()).count().collect() if r.load_day is not None}
 
-    The distinct load days are a calendar, a few hundred values per year,
-    so they are brought to the driver to drive the loop.
-    """
-    days = sorted(r.load_day for r in raw.select(load_day()).distinct().collect() if r.load_day is not None)
+
+def pending_days(raw: DataFrame, log: LoadLog) -> list[dt.date]:
+    """Load days of ``raw`` that were never loaded, or had another number of
+    lines when they were, in calendar order."""
     done = log.done_days()
-    return [d for d in days if d not in done]
+    return sorted(d for d, n in day_sizes(raw).items() if done.get(d) != n)
+
+
+def _of_days(raw: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+    """Lines of ``days``; the range on ``loaded_at`` itself reaches the scan."""
+    first, end = min(days), max(days) + dt.timedelta(days=1)
+    near = F.col("loaded_at").between(F.lit(first).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz"))
+    return raw.filter(near & load_day().isin(list(days)))
 
 
 def new_rows(raw: DataFrame, log: LoadLog, days: Sequence[dt.date]) -> DataFrame:
     """Cleaned lines of ``days`` that the table does not hold yet."""
-    fresh = table_rows(raw.filter(load_day().isin(list(days))))
+    fresh = table_rows(_of_days(raw, days))
     if _exists(raw.sparkSession, log.table_path):
         held = log.table().filter(F.col("load_day").isin(list(days))).select(*table_columns())
         fresh = fresh.subtract(held)
@@ -120,30 +135,28 @@ def append_days(raw: DataFrame, log: LoadLog, days: Sequence[dt.date]) -> int:
     """Appends the new lines of ``days`` in one job, then logs the days.
 
     The new rows are checkpointed first, so the rows written and the rows
-    counted are the same even though the table changes in between.
+    counted are the same even though the table changes in between. Rows are
+    dealt by day and customer, so a day gets few files and a large one several.
     Returns the number of rows added.
     """
     if not days:
         return 0
-    fresh = new_rows(raw, log, days).checkpoint(eager=True)
+    seen = day_sizes(_of_days(raw, days))
+    fresh = new_rows(raw, log, days).repartitionByRange("load_day", "customer_id").checkpoint(eager=True)
     fresh.write.mode("append").partitionBy("load_day").parquet(log.table_path)
     counts = fresh.groupBy("load_day").agg(F.count(F.lit(1)).alias("n")).collect()
     added = {r.load_day: r.n for r in counts}
-    log.record(days, added)
+    log.record(days, seen, added)
     return int(sum(added.values()))
 
 
-def run_load_days(raw: DataFrame, log: LoadLog, days_per_job: int = 31) -> int:
-    """Loads every pending day in calendar order, ``days_per_job`` at a time.
+def run_load_days(raw: DataFrame, log: LoadLog) -> int:
+    """Loads every pending day; returns the number of rows added.
 
-    Safe to call again after a stop: done days are skipped, and a day that
-    was written but not logged adds no rows the second time.
+    Safe to call again after a stop: days that are done are skipped, and a day
+    that was written but not logged adds no rows the second time.
     """
-    pending = pending_days(raw, log)
-    total = 0
-    for i in range(0, len(pending), days_per_job):
-        total += append_days(raw, log, pending[i : i + days_per_job])
-    return total
+    return append_days(raw, log, pending_days(raw, log))
 
 
 def stream_load_days(spark: SparkSession, source_dir: str, schema: T.StructType, root: str, checkpoint: str):

@@ -110,14 +110,48 @@ def test_load_days_restart_and_repeat(spark, sf0001):
     assert L.pending_days(raw, log) == days[len(half):]
     # A day that was written but whose log entry was lost adds no rows again.
     assert L.new_rows(raw, log, half[-3:]).count() == 0
-    L.run_load_days(raw, log, days_per_job=40)
-    L.run_load_days(raw, log, days_per_job=40)
+    L.run_load_days(raw, log)
+    L.run_load_days(raw, log)
     table = log.table().select(*customers.clean_lines(raw).columns)
     expected = customers.clean_lines(raw)
     assert table.count() == expected.count()
     assert table.exceptAll(expected).count() == 0 and expected.exceptAll(table).count() == 0
 
 
+def test_load_day_that_arrives_in_parts(spark, sf0001):
+    raw = customers.raw_lines(spark, sf0001)
+    log = L.LoadLog(spark, tempfile.mkdtemp(prefix="loads-", dir=os.environ.get("TMPDIR", "/tmp")))
+    L.run_load_days(raw.filter(F.col("order_key") % 3 == 0), log)
+    part = log.table().count()
+    added = L.run_load_days(raw, log)
+    expected = customers.clean_lines(raw)
+    table = log.table().select(*expected.columns)
+    assert 0 < part < table.count() == part + added == expected.count()
+    assert table.exceptAll(expected).count() == 0
+    assert L.pending_days(raw, log) == []
+
+
+def test_quoted_fields_of_extracts(spark):
+    # made-up extract lines
+    long = "x" * 100_000
+    lines = [
+        ("c", 0, "ilink,comment_txt"), ("c", 1, f'7,"{long}"'), ("c", 2, '8,size 5" heel'), ("c", 3, '9,"a ""b"", c"'), ("c", 4, "10,"),
+        ("c", 5, '11,"' + '""' * 20_000 + '"'), ("p", 0, "ilink|comment_txt"), ("p", 1, '7|"kept"'),
+    ]
+    feed = spark.createDataFrame(lines, "file_name string, line_no bigint, raw_line string")
+    got = {(r.file_name, r.line_no): r.comment_txt for r in X.kept_lines(X.classify_lines(feed)).collect()}
+    want = {1: long, 2: 'size 5" heel', 3: 'a "b", c', 4: "", 5: '"' * 20_000}
+    assert got == {("c", k): v for k, v in want.items()} | {("p", 1): '"kept"'}
+
+
+def test_records_hold_exactly_one_object(spark):
+    # made-up sample records: one good one, then trailing text, a second object, an array and a cut-off one
+    good = '{"ilink": "7", "department_name": "Pants", "ref_date": "2018-01-05", "outcome": 1}'
+    bad = [good + " x", good + good, good + "," + good, f"[{good}]", good[:-1], "", " "]
+    records = spark.createDataFrame([("s", i, r) for i, r in enumerate([good, *bad])], "shard string, line_no bigint, record string")
+    assert [r.line_no for r in S.read_samples(records).collect()] == [0]
+
+
 def test_cohort_folders_per_department(spark, sf0001):
     out = J.export_department_cohorts(spark, sf0001)
     depts = {r.department_name for r in out.select("department_name").distinct().collect()}
