@@ -45,7 +45,7 @@ TUNE_SPLITS = 50
 TUNE_SHARE = 0.25
 TUNE_TREES = 100
 #: Concurrent tuning fits submitted to the cluster.
-TUNE_PARALLELISM = 16
+TUNE_PARALLELISM = 8
 #: Default value of every sample feature when it is missing.
 FEATURE_DEFAULTS = {f: 0.0 for f in SAMPLE_FEATURES}
 
@@ -172,11 +172,10 @@ def _tuning(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, s
     refitted best model, and returns (trials, summary, model folder)."""
     def build():
         samples = _samples(spark, data_dir)
-        trials = M.depth_trials(samples, SAMPLE_FEATURES, "outcome", RECORD_KEYS, TUNE_DEPTHS, TUNE_SPLITS,
-                                TUNE_SHARE, TUNE_TREES, PROPENSITY_SEED, TUNE_PARALLELISM)
         path = run_dir(spark, "depth_tuning")
-        spark.createDataFrame(trials, "max_depth int, split int, train_auc double, val_auc double").write.parquet(
-            f"{path}/trials")
+        trials = M.depth_trials(samples, SAMPLE_FEATURES, "outcome", RECORD_KEYS, TUNE_DEPTHS, TUNE_SPLITS,
+                                TUNE_SHARE, TUNE_TREES, PROPENSITY_SEED, path, TUNE_PARALLELISM)
+        trials.write.parquet(f"{path}/trials")
         saved = spark.read.parquet(f"{path}/trials")
         summary = M.summarise_trials(saved)
         best = summary.filter(F.col("best") == 1).first()

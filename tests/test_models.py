@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from retailcast.jobs import models as J
 from retailcast.plans import models as M
-from retailcast.session import checkpoint_root
+from retailcast.session import checkpoint_root, run_dir
 
 
 def test_propensity_model_quality(spark, sf001):
@@ -72,9 +72,9 @@ def test_monthly_forest_report(spark, sf001):
 
 def test_depth_trials_and_summary(spark, sf001):
     samples = J._samples(spark, sf001)
-    trials = M.depth_trials(samples, J.SAMPLE_FEATURES, "outcome", J.RECORD_KEYS, [1, 4], 3, 0.25, 20, 123, 4)
+    trials = M.depth_trials(samples, J.SAMPLE_FEATURES, "outcome", J.RECORD_KEYS, [1, 4], 3, 0.25, 20, 123, run_dir(spark, "trials"), 4)
+    df, trials = trials.cache(), [tuple(r) for r in trials.collect()]
     assert len(trials) == 6 and {(d, i) for d, i, _, _ in trials} == {(d, i) for d in (1, 4) for i in range(3)}
-    df = spark.createDataFrame(trials, "max_depth int, split int, train_auc double, val_auc double")
     summary = {r.max_depth: r for r in M.summarise_trials(df).collect()}
     best = max(summary.values(), key=lambda r: (r.mean_val_auc, -r.max_depth))
     assert [r.max_depth for r in summary.values() if r.best == 1] == [best.max_depth]
@@ -82,3 +82,16 @@ def test_depth_trials_and_summary(spark, sf001):
     a = M.random_holdout(samples, J.RECORD_KEYS, 7, 0.25)[1].select("shard", "line_no").collect()
     b = M.random_holdout(samples, J.RECORD_KEYS, 7, 0.25)[1].select("shard", "line_no").collect()
     assert sorted(a) == sorted(b) and 0 < len(a) < samples.count()
+
+
+def test_cut_forest_equals_one_fitted_at_that_depth(spark, sf001):
+    # with one tree on all features and rows, nothing is left to chance
+    samples = J._samples(spark, sf001)
+    config = dict(trees=1, bootstrap=False, subset="all")
+    fit = lambda depth: M.forest_pipeline(J.SAMPLE_FEATURES, "outcome", M.ForestConfig(max_depth=depth, **config)).fit(samples)
+    depths = (1, 2, 4, 7)
+    forest = M.CutForest(M.forest_nodes(spark, fit(7), run_dir(spark, "cut")), depths)
+    x = samples.select(*sorted(J.SAMPLE_FEATURES)).toPandas().to_numpy(float)
+    for depth, got in zip(depths, forest.probabilities(x)):
+        want = M.scored(fit(depth), samples).select("p_buy").toPandas().p_buy.to_numpy()
+        assert abs(got - want).max() < 1e-9, depth
