@@ -74,7 +74,8 @@ def _symbols(counts: np.ndarray, codes: np.ndarray, window: int):
     keys = windows(names, 3)
     low, high = np.minimum.reduce([low[:-2], low[1:-1], low[2:]]), np.maximum.reduce([high[:-2], high[1:-1], high[2:]])
     starts = np.concatenate([[0], np.cumsum(counts)])
-    inside = (low >= 0) & (high <= len(codes)) & (high - low <= window)
+    # half of the keys, chosen by what they are, still leave several to most windows
+    inside = (low >= 0) & (high <= len(codes)) & (high - low <= window) & (keys & np.uint64(1) == 0)
     keys, low, high = keys[inside], low[inside], high[inside]
     same = (owner[low] == owner[high - 1]) if len(low) else np.zeros(0, bool)
     keys, low, high = keys[same], low[same], high[same]
