@@ -38,9 +38,8 @@ CLASSES = HEAD // SLOTS + ENDINGS
 #: Rows of the hashed weight table, and features per token.
 ROWS = 1 << 13
 FEATURES = 4
-#: Turns of training; each document gives every STRIDE-th token as an example per turn.
-TURNS = 1
-STRIDE = 8
+#: Turns of training. Every turn takes another part of the tokens, so that each token is an example once.
+TURNS = 2
 #: Tokens per step.
 STEP = 4096
 RATE = 3.0
@@ -194,7 +193,7 @@ def _train(shared, turn: int):
         for batch in slices(batches):
             keys, index, counts = _tokens(batch.column("text"))
             codes = _codes(keys, model)[index]
-            chosen = np.arange(turn, len(codes), STRIDE)
+            chosen = np.arange(turn, len(codes), TURNS)
             features, codes = _features(codes, counts, chosen), codes[chosen]
             chosen = np.arange(len(chosen))
             # neighbours are alike, so each step takes tokens from all over the slice
