@@ -160,9 +160,9 @@ def _features(codes: np.ndarray, counts: np.ndarray, at: np.ndarray) -> np.ndarr
 
 def _softmax(rows: np.ndarray, table: np.ndarray, prior: np.ndarray) -> np.ndarray:
     """Probabilities of each token's classes or slots, from the sum of its weight rows."""
-    z = table[rows[0]] + prior
+    z = table.take(rows[0], axis=0) + prior
     for r in rows[1:]:
-        z += table[r]
+        z += table.take(r, axis=0)
     z -= z.max(1, keepdims=True)
     np.exp(z, out=z)
     z /= z.sum(1, keepdims=True)
@@ -176,11 +176,10 @@ def _slot_rows(rows: np.ndarray, group: np.ndarray) -> np.ndarray:
 def _descend(table: np.ndarray, seen: np.ndarray, rows: np.ndarray, gradient: np.ndarray) -> None:
     """Moves each weight row against its mean gradient, less the more often the row has been seen."""
     flat = rows.ravel()
-    order = np.argsort(flat)
+    order = np.argsort(flat.astype(np.uint16), kind="stable")  # row numbers are short, which sorts fast
     ends = runs(flat[order])
-    row, n = flat[order][ends[:-1]], np.diff(ends)
-    total = np.cumsum(gradient[order % rows.shape[1]], axis=0)[ends[1:] - 1]
-    total[1:] -= total[:-1].copy()
+    row, n = flat[order[ends[:-1]]], np.diff(ends)
+    total = np.add.reduceat(gradient.take(order % rows.shape[1], axis=0), ends[:-1], axis=0)
     seen[row] += n
     table[row] -= (RATE / (seen[row] + 20.0) ** 0.9)[:, None].astype(np.float32) * total
 
