@@ -39,7 +39,7 @@ CLASSES = HEAD // SLOTS + ENDINGS
 ROWS = 1 << 13
 FEATURES = 4
 #: Turns of training. Every turn takes another part of the tokens, so that each token is an example once.
-TURNS = 2
+TURNS = 1
 #: Tokens per step.
 STEP = 4096
 RATE = 3.0
