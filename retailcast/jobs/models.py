@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +19,11 @@ from pyspark.sql import functions as F
 from retailcast.functions.columns import pad_id
 from retailcast.jobs import ingest, panels
 from retailcast.jobs.common import lines
+from retailcast.plans import campaign as C
 from retailcast.plans import models as M
 from retailcast.plans import propensity as PP
 from retailcast.plans import sampling as S
+from retailcast.plans.profiling import feature_drift as feature_shift
 from retailcast.session import checkpoint_root, run_dir
 from retailcast.sources.samples import SAMPLE_FEATURES
 
@@ -34,10 +37,18 @@ PROPENSITY_FOREST = M.ForestConfig(trees=50, max_depth=30, bootstrap=False, seed
 DEPARTMENT_FOREST = M.ForestConfig(trees=100, max_depth=10, bootstrap=True, seed=PROPENSITY_SEED)
 #: Share of sample rows (by customer order) on the training side.
 TRAIN_SHARE = 0.7
-#: The production run: the latest reference date, over a range as long as
-#: the training run's so the recency and cadence defaults are the same.
+#: Recency and cadence of the stored records where a window has none. Samples
+#: that the saved model scores must use the same value.
+RECORD_DAYS = 122
+#: The production run: the latest reference date.
 PRODUCTION_RUN = PP.SampleConfig(start=dt.date(2018, 2, 18), end=dt.date(2018, 6, 30), lookback=60, lookahead=30,
-                                 mode="production")
+                                 mode="production", missing_days=RECORD_DAYS)
+#: The evaluation run: one labelled reference date after the training range.
+EVAL_RUN = PP.SampleConfig(start=dt.date(2018, 3, 17), end=dt.date(2018, 4, 17), lookback=60, lookahead=30,
+                           mode="eval", active_days=60, missing_days=RECORD_DAYS)
+#: Dates from which past campaigns are replayed, and days of history before each.
+BACKTEST_DATES = (dt.date(2018, 4, 1), dt.date(2018, 5, 1), dt.date(2018, 6, 1))
+BACKTEST_DAYS = 133
 #: Depth grid (30 is MLlib's deepest, standing for unlimited), holdouts per
 #: depth, validation share and trees per tuning forest.
 TUNE_DEPTHS = (1, 2, 3, 4, 5, 6, 7, 8, 9, 30)
@@ -102,8 +113,70 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def production_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples of the latest reference date, in the stored-record layout."""
-    samples = PP.training_samples(lines(spark, data_dir), PRODUCTION_RUN)
-    return PP.record_layout(samples, SAMPLE_FEATURES)
+    return PP.model_samples(lines(spark, data_dir), PRODUCTION_RUN, SAMPLE_FEATURES)
+
+
+def eval_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled samples of one reference date after the training range, in
+    the stored-record layout."""
+    return PP.model_samples(lines(spark, data_dir), EVAL_RUN, SAMPLE_FEATURES)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each feature's distribution differs between the training records
+    and the production samples."""
+    return feature_shift(_samples(spark, data_dir), production_samples(spark, data_dir).checkpoint(eager=True), SAMPLE_FEATURES)
+
+
+def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and lift of the saved propensity model on the evaluation
+    samples, down the ranked list. Writes the list with one row per customer
+    as headerless ``customer,department,score`` CSV files to a new run folder."""
+    path, _ = _propensity(spark, data_dir)
+    model, defaults = M.load_model(spark, path)
+    scored = M.scored(model, eval_samples(spark, data_dir).na.fill(defaults)).select(
+        "customer_id", "department_name", F.col("ref_date").alias("reference_date"), "p_buy",
+        F.col("outcome").alias("true_class"),
+    ).checkpoint(eager=True)
+    target = run_dir(spark, "evaluation_list")
+    C.best_rows(scored).select(pad_id("customer_id"), "department_name", "p_buy").write.csv(target, header=False)
+    log.info("evaluation list written to %s", target)
+    return C.ranked_quality(scored)
+
+
+def backtest_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrains the propensity model on the history before each backtest date
+    and reports how well it picks departments from that date on.
+
+    No label window of the training samples reaches the date. AUC and best-row
+    figures are NULL where the history holds only one class.
+    """
+    checkpoint_root(spark)
+    order_lines = lines(spark, data_dir).checkpoint(eager=True)
+
+    def replay(date: dt.date) -> tuple:
+        history = PP.SampleConfig(start=date - dt.timedelta(days=BACKTEST_DAYS), end=date - dt.timedelta(days=1))
+        after = PP.SampleConfig(start=history.start, end=date + dt.timedelta(days=history.lookahead), mode="eval", ref_date=date,
+                                active_days=history.lookback, missing_days=history.default_days)
+        train = PP.model_samples(order_lines, history).checkpoint(eager=True)
+        test = PP.model_samples(order_lines, after).checkpoint(eager=True)
+        features = [c for c in train.columns if c not in (*PP.KEYS, "outcome")]
+        balanced = S.balance_classes(train, PP.KEYS, PROPENSITY_SEED).checkpoint(eager=True)
+        area = precision = None
+        if not balanced.isEmpty():
+            model = M.forest_pipeline(features, "outcome", PROPENSITY_FOREST).fit(balanced)
+            scored = M.scored(model, test).select("customer_id", "department_name", "outcome", "p_buy").checkpoint(eager=True)
+            area = M.auc(scored, "outcome")
+            best = F.min(F.struct(-F.col("p_buy"), "department_name", "outcome"))
+            precision = scored.groupBy("customer_id").agg(best.alias("best")).agg(F.avg("best.outcome")).first()[0]
+        n, rate = test.agg(F.count(F.lit(1)), F.avg("outcome")).first()
+        return date, train.count(), n, rate, area, precision, precision / rate if precision is not None and rate else None
+
+    # A fit is many small jobs, so the dates run side by side.
+    with ThreadPoolExecutor(max_workers=len(BACKTEST_DATES)) as pool:
+        report = list(pool.map(replay, BACKTEST_DATES))
+    return spark.createDataFrame(report, "eval_date date, n_train bigint, n_scored bigint, base_rate double, auc double, "
+                                         "best_precision double, best_lift double")
 
 
 def score_samples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,7 @@ def impute_training_means(spark: SparkSession, data_dir: str) -> DataFrame:
     and variances filled with the training side's means."""
     ls = lines(spark, data_dir)
     sides = S.split_by_customer(ls, "customer_id", TRAIN_TENTHS)
-    rows = P.baseline_dataset(ls, ROLLING).join(sides, "customer_id", "left")
+    rows = baseline_dataset(spark, data_dir).join(sides, "customer_id", "left")
     train = rows.filter(F.col("side") == "train")
     # Four means reach the driver and are inlined.
     means = train.agg(*[F.avg(c).alias(c) for c in IMPUTED]).first().asDict()

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from retailcast.jobs.common import lines
 from retailcast.plans import campaign as C
 from retailcast.plans import evaluation as E
 from retailcast.session import run_dir, table_path
@@ -118,6 +119,9 @@ def ab_eligible(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.ab_eligible(C.score_percentiles(latest(spark, data_dir)))
 
 
+#: Days from the reference date in which a test customer can respond.
+AB_RESPONSE_DAYS = 30
+
 AB_FILE_SCHEMA = T.StructType(
     [T.StructField("customer_id", T.LongType()), T.StructField("offered_department", T.StringType())]
 )
@@ -144,6 +148,14 @@ def ab_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def ab_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers, purchase rate and spend of the control and test groups after
+    each customer's latest reference date."""
+    dates = latest(spark, data_dir).groupBy("customer_id").agg(F.max("reference_date").alias("reference_date"))
+    assigned = ab_assign(spark, data_dir).join(dates, "customer_id")
+    return C.ab_outcome(assigned, lines(spark, data_dir), AB_RESPONSE_DAYS)
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw tables.
 # --------------------------------------------------------------------------

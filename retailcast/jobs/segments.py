@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retailcast.jobs import panels
+from retailcast.plans import profiling
 from retailcast.plans import segments as P
 
 #: Seed of the first k-means start; later starts use the following seeds.
@@ -39,6 +40,12 @@ def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.segment_profile(segment_customers(spark, data_dir), panels.next_period_target(spark, data_dir), PROFILED)
 
 
+def segment_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each segment spreads over every feature and pair of features."""
+    buyers = segment_customers(spark, data_dir).join(panels.next_period_target(spark, data_dir), "customer_id")
+    return profiling.density_by_group(buyers, "cluster", PROFILED)
+
+
 def silhouette_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.silhouette_scores(_points(spark, data_dir), P.SEGMENT_FEATURES, SILHOUETTE_KS, SEED, STARTS)
 

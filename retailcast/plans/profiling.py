@@ -16,6 +16,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailcast.operators.ranking import global_positions
+
 #: The main category columns, in profiling order.
 PROFILE_COLUMNS = ("pay_type_cd", "end_use_desc", "master_channel", "fabric_category_desc")
 
@@ -138,6 +140,62 @@ def pair_density(df: DataFrame, x: str, y: str, bins: int = 10) -> DataFrame:
     return binned.groupBy("bin_x", "bin_y").agg(F.count(F.lit(1)).alias("n"))
 
 
+def density_by_group(df: DataFrame, group: str, columns: Sequence[str], bins: int = 10) -> DataFrame:
+    """Row counts per ``group`` and bin of each column, and per cell of each
+    pair of columns (named in the given order).
+
+    Bins are those of ``pair_density``, between the minimum and maximum over all rows.
+    Rows of a single column have NULL in ``column_b`` and ``bin_b``.
+    """
+    b = df.agg(*[f(c).alias(f"{n}_{c}") for c in columns for n, f in (("lo", F.min), ("hi", F.max))]).first()
+    binned = df.select(group, *[equal_width_bin(F.col(c), b[f"lo_{c}"], b[f"hi_{c}"], bins).alias(c) for c in columns])
+    cells = [
+        F.struct(
+            F.lit(a).alias("column_a"), F.lit(c).cast("string").alias("column_b"), F.col(a).alias("bin_a"),
+            (F.col(c) if c else F.lit(None).cast("int")).alias("bin_b"),
+        )
+        for i, a in enumerate(columns)
+        for c in (None, *columns[i + 1:])
+    ]
+    cell = binned.select(group, F.explode(F.array(*cells)).alias("_c")).select(group, "_c.*")
+    return cell.groupBy(group, "column_a", "column_b", "bin_a", "bin_b").agg(F.count(F.lit(1)).alias("n"))
+
+
+def feature_drift(train: DataFrame, production: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per feature: rows, mean and population deviation on both sides, the
+    shift of the mean in training deviations, and ``max_gap``, the largest
+    distance between the two cumulative distributions.
+
+    Rows are counted per distinct value before they are ordered, so the
+    running sums work on the values, not on the rows. A side without rows gives
+    NULLs.
+    """
+    def long(df: DataFrame, is_train: int) -> DataFrame:
+        pairs = [F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features]
+        rows = df.select(F.explode(F.array(*pairs)).alias("_p"))
+        return rows.select("_p.*", F.lit(is_train).alias("is_train"))
+
+    train_side = F.col("is_train") == 1
+    values = long(train, 1).unionByName(long(production, 0)).groupBy("feature", "value").agg(
+        F.count_if(train_side).alias("n_train"), F.count_if(~train_side).alias("n_production")
+    )
+    ranked = global_positions(values, [F.col("value").asc()], groups=["feature"], sums=["n_train", "n_production"])
+    share = {s: F.try_divide(F.col(f"cum_n_{s}").cast("double"), F.col(f"group_n_{s}")) for s in ("train", "production")}
+    gaps = ranked.groupBy("feature").agg(F.max(F.abs(share["train"] - share["production"])).alias("max_gap"))
+
+    def moments(df: DataFrame, side: str) -> DataFrame:
+        one = df.agg(F.count(F.lit(1)).alias("n"), *[s(f).alias(f"{k}_{f}") for f in features for k, s in (("m", F.avg), ("s", F.stddev_pop))])
+        rows = [F.struct(F.lit(f).alias("feature"), F.col("n").alias(f"n_{side}"), F.col(f"m_{f}").alias(f"mean_{side}"),
+                         F.col(f"s_{f}").alias(f"sd_{side}")) for f in features]
+        return one.select(F.explode(F.array(*rows)).alias("_f")).select("_f.*")
+
+    both = moments(train, "train").join(moments(production, "production"), "feature").join(gaps, "feature", "left")
+    return both.select(
+        "feature", "n_train", "n_production", "mean_train", "sd_train", "mean_production", "sd_production",
+        F.try_divide(F.col("mean_production") - F.col("mean_train"), F.col("sd_train")).alias("mean_shift"), "max_gap",
+    )
+
+
 def zscores(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column as ``(x - mean) / population deviation``, 0 for a
     constant column. The means and deviations are one aggregate, read once

@@ -29,7 +29,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,7 +45,14 @@ MODES = ("train", "eval", "production")
 
 @dataclass(frozen=True)
 class SampleConfig:
-    """Parameters of one sample run."""
+    """Parameters of one sample run.
+
+    ``ref_date`` fixes the reference date that the mode would otherwise take
+    from the data. Customers count if they bought since the range began or,
+    with ``active_days``, in that many days up to the reference date, both
+    ends included. ``missing_days`` stands for recency and cadence where the
+    window has none; by default it is the range's length.
+    """
 
     start: dt.date
     end: dt.date
@@ -53,11 +60,18 @@ class SampleConfig:
     lookahead: int = 30
     departments: tuple[str, ...] = field(default=TARGET_DEPARTMENTS)
     mode: str = "train"
+    ref_date: dt.date | None = None
+    active_days: int | None = None
+    missing_days: int | None = None
 
     @property
     def default_days(self) -> int:
-        """Recency and cadence default: the configured range's length in days."""
-        return (self.end - self.start).days
+        """Recency and cadence where the window has none."""
+        return (self.end - self.start).days if self.missing_days is None else self.missing_days
+
+
+class NoReferenceDates(ValueError):
+    """The order lines leave no reference date to build samples for."""
 
 
 def range_lines(lines: DataFrame, cfg: SampleConfig) -> DataFrame:
@@ -84,16 +98,20 @@ def observed_extent(lines: DataFrame, cfg: SampleConfig) -> tuple[dt.date, dt.da
     return row[0], row[1]
 
 
-def reference_bounds(lines: DataFrame, cfg: SampleConfig, mode: str | None = None) -> tuple[dt.date, dt.date]:
-    """First and last reference date of a mode.
+def reference_bounds(lines: DataFrame, cfg: SampleConfig, mode: str | None = None,
+                     extent: tuple[dt.date, dt.date] | None = None) -> tuple[dt.date, dt.date]:
+    """First and last reference date of a mode; ``extent`` is the observed
+    extent, if it is known already.
 
     train: ``[m + lookback, M - lookahead]``; eval: ``M - lookahead`` only;
     production: ``M`` only. An empty range is an error, never a countdown.
     """
+    if cfg.ref_date is not None:
+        return cfg.ref_date, cfg.ref_date
     mode = mode or cfg.mode
-    ext = observed_extent(lines, cfg)
+    ext = extent or observed_extent(lines, cfg)
     if ext is None:
-        raise ValueError("no order lines in the configured range")
+        raise NoReferenceDates("no order lines in the configured range")
     m, big_m = ext
     if mode == "train":
         lo, hi = m + dt.timedelta(days=cfg.lookback), big_m - dt.timedelta(days=cfg.lookahead)
@@ -104,7 +122,7 @@ def reference_bounds(lines: DataFrame, cfg: SampleConfig, mode: str | None = Non
     else:
         raise ValueError(f"unknown mode {mode!r}")
     if lo > hi:
-        raise ValueError(f"empty reference range for {mode}: {lo} > {hi}")
+        raise NoReferenceDates(f"empty reference range for {mode}: {lo} > {hi}")
     return lo, hi
 
 
@@ -223,11 +241,10 @@ def window_aggregates(lines: DataFrame, cfg: SampleConfig, with_dates: bool = Fa
     are partitioned by customer first, so the explode and the aggregate run
     in one stage without another shuffle.
     """
-    ext = observed_extent(lines, cfg)
-    if ext is None:
-        raise ValueError("no order lines in the configured range")
-    lo, hi = reference_bounds(lines, cfg)
-    first_date = ext[0]
+    fixed = cfg.ref_date is not None and cfg.active_days is not None
+    ext = None if fixed else observed_extent(lines, cfg)
+    lo, hi = reference_bounds(lines, cfg, extent=ext)
+    first_date = ext[0] if cfg.active_days is None else lo - dt.timedelta(days=cfg.active_days)
     days = customer_days(lines, cfg, lo, hi, first_date).repartition("customer_id")
 
     scopes = [F.struct(F.lit(ALL).alias("scope"), *[F.col(p).alias(p) for p in _PARTIALS])]
@@ -495,12 +512,21 @@ def sample_run_report(samples: DataFrame) -> DataFrame:
     )
 
 
-def record_layout(samples: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Samples in the stored-record layout: keys, ``outcome`` and the named
-    features, where ``dept_is_<slug>`` is the department one-hot."""
-    renamed = {f"dept_share_{_slug(d)}": f"dept_is_{_slug(d)}" for d in TARGET_DEPARTMENTS}
-    cols = [F.col(k) for k in KEYS] + [F.col("outcome")]
-    for f in features:
-        src = next((s for s, t in renamed.items() if t == f), f)
-        cols.append(F.col(src).cast("double").alias(f))
-    return samples.select(*cols)
+def model_samples(lines: DataFrame, cfg: SampleConfig, features: Sequence[str] | None = None) -> DataFrame:
+    """Keys, ``outcome`` and window features as a model reads them: doubles,
+    with a 0/1 flag ``dept_is_<slug>`` per target department.
+
+    ``features`` picks the features and their order; None takes all. Every
+    eligible customer has a row per department, whether or not the department
+    has sold before. Without any reference date there are no rows.
+    """
+    flags = [(F.col("department_name") == d).cast("double").alias(f"dept_is_{_slug(d)}") for d in cfg.departments]
+    columns = feature_columns(cfg)
+    try:
+        rows = feature_rows(lines, cfg, label_columns(cfg) + columns)
+    except NoReferenceDates:
+        none = replace(cfg, ref_date=cfg.end, active_days=0)
+        rows = feature_rows(lines.limit(0), none, label_columns(cfg) + columns)
+    rows = rows.select("*", *flags)
+    names = features or [c for c in rows.columns if c not in KEYS and c != "outcome"]
+    return rows.select(*KEYS, "outcome", *[F.col(f).cast("double").alias(f) for f in names])
