@@ -229,7 +229,7 @@ def _add(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[p
     yield pa.RecordBatch.from_pydict({"block": pa.array([key[0].as_py()], pa.int32()), "examples": [examples], "change": pa.array([total.tobytes()], pa.binary())})
 
 
-def _score(shared, kinds: np.ndarray, sums: np.ndarray):
+def _score(shared, space: float, ending_space: np.ndarray):
     model: Model | None = None
 
     def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
@@ -239,13 +239,6 @@ def _score(shared, kinds: np.ndarray, sums: np.ndarray):
         number = answers["counts"].combine_chunks().flatten().to_numpy()
         order = np.argsort(known)
         known, number = known[order], number[order]
-        space = np.log10(sums.sum() + SMOOTH * (kinds.sum() + 1))
-        # what is left for the words of an ending once the frequent words are taken out
-        ending = (model.words & np.uint64(ENDINGS - 1)).astype(np.int64)
-        held = number_of = np.exp(model.slot_prior.ravel()[: len(model.words)]) - SMOOTH
-        rest = sums - np.bincount(ending, weights=np.rint(number_of), minlength=ENDINGS)
-        rest_kinds = kinds - np.bincount(ending, weights=held > 0.5, minlength=ENDINGS)
-        ending_space = np.log10(rest + SMOOTH * (rest_kinds + 1))
         parts = []
         for batch in texts.combine_chunks().to_batches():
             for part in slices(iter([batch])):
@@ -282,8 +275,9 @@ def _score(shared, kinds: np.ndarray, sums: np.ndarray):
     return run
 
 
-def _start(answers: DataFrame) -> tuple[Model, np.ndarray, np.ndarray]:
-    """The untrained model, which knows frequencies only; distinct words and tokens per ending."""
+def _start(answers: DataFrame) -> tuple[Model, int, float, np.ndarray]:
+    """The untrained model, which knows frequencies only; the number of tokens; and the logs of what
+    counts are divided by: among all words, and among those of each ending that aren't frequent."""
     totals = [(r.words, r.counts) for r in answers.where("unit = -1").collect()]
     sums, kinds = (np.sum([t[i] for t in totals] or [[0] * ENDINGS], 0) for i in (0, 1))
     top = answers.where("unit = -2").select(F.explode(F.arrays_zip("words", "counts")).alias("w")).select("w.*")
@@ -292,12 +286,15 @@ def _start(answers: DataFrame) -> tuple[Model, np.ndarray, np.ndarray]:
     number = np.array([r.counts for r in top] or [0], float)
     slots = np.zeros(HEAD)
     slots[: len(number)] = number + SMOOTH
-    rest = sums - np.bincount((words & np.uint64(ENDINGS - 1)).astype(np.int64), weights=number, minlength=ENDINGS)
+    ending = (words & np.uint64(ENDINGS - 1)).astype(np.int64)
+    rest = sums - np.bincount(ending, weights=number, minlength=ENDINGS)
+    rest_kinds = kinds - np.bincount(ending, weights=number > 0, minlength=ENDINGS)
     groups = np.concatenate([slots.reshape(-1, SLOTS).sum(1), rest + SMOOTH])
     with np.errstate(divide="ignore"):
         priors = np.maximum(np.log(groups), -1e4), np.maximum(np.log(slots.reshape(-1, SLOTS)), -1e4)
     weights = np.zeros((ROWS, CLASSES), np.float32), np.zeros((ROWS, SLOTS), np.float32)
-    return Model(words, *(p.astype(np.float32) for p in priors), *weights), kinds, sums
+    model = Model(words, *(p.astype(np.float32) for p in priors), *weights)
+    return model, int(sums.sum()), np.log10(sums.sum() + SMOOTH * (kinds.sum() + 1)), np.log10(rest + SMOOTH * (rest_kinds + 1))
 
 
 def score_texts(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -320,14 +317,14 @@ def score_texts(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
 
     asked = units.sortWithinPartitions("unit").mapInArrow(_ask(buckets), f"bucket int, {COUNTS}")
     answers = saved(asked.groupBy("bucket").applyInArrow(_answer, COUNTS), "word-counts")
-    model, kinds, sums = _start(answers)
+    model, train_tokens, space, ending_space = _start(answers)
     for turn in range(TURNS):
         changes = rows.where("training").select("text").mapInArrow(_train(spark.sparkContext.broadcast(model), turn), "block int, examples bigint, change binary")
         blocks = changes.groupBy("block").applyInArrow(_add, "block int, examples bigint, change binary").orderBy("block").collect()
         if blocks:
             change = np.concatenate([np.frombuffer(b.change, np.float32) / b.examples for b in blocks]).reshape(ROWS, -1)
             model = model._replace(by_class=model.by_class + change[:, :CLASSES], by_slot=model.by_slot + change[:, CLASSES:])
-    score = _score(spark.sparkContext.broadcast(model), kinds, sums)
+    score = _score(spark.sparkContext.broadcast(model), space, ending_space)
     scored = units.groupBy("unit").cogroup(answers.where("unit >= 0").groupBy("unit")).applyInArrow(score, SCORED)
     back = F.when(F.col("doc") != -(1 << 63), F.col("doc")).alias(doc_id)
-    return scored.select(back, "held_out", "n_tokens", "n_known", F.lit(int(sums.sum())).cast("long").alias("train_tokens"), "base_score", "score")
+    return scored.select(back, "held_out", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"), "base_score", "score")
