@@ -179,7 +179,8 @@ def _descend(table: np.ndarray, seen: np.ndarray, rows: np.ndarray, gradient: np
     order = np.argsort(flat.astype(np.uint16), kind="stable")  # row numbers are short, which sorts fast
     ends = runs(flat[order])
     row, n = flat[order[ends[:-1]]], np.diff(ends)
-    total = np.add.reduceat(gradient.take(order % rows.shape[1], axis=0), ends[:-1], axis=0)
+    # two columns at a time, as complex numbers, which halves the time of the sums
+    total = np.add.reduceat(gradient.take(order % rows.shape[1], axis=0).view(np.complex64), ends[:-1], axis=0).view(np.float32)
     seen[row] += n
     table[row] -= (RATE / (seen[row] + 20.0) ** 0.9)[:, None].astype(np.float32) * total
 
