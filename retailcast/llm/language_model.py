@@ -45,6 +45,8 @@ STEP = 4096
 RATE = 3.0
 #: Bytes of text in a unit.
 UNIT = 16 << 20
+#: Bytes of text that are trained on or scored at once; each token takes a few hundred bytes of memory then.
+SLICE = 4 << 20
 #: Added to every count, as for the plain frequencies that scores are compared with.
 SMOOTH = 0.1
 #: The word that ends a text.
@@ -190,7 +192,7 @@ def _train(shared, turn: int):
         model: Model = shared.value
         by_class, by_slot = model.by_class.copy(), model.by_slot.copy()
         class_seen, slot_seen, examples = np.zeros(ROWS), np.zeros(ROWS), 0
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE):
             keys, index, counts = _tokens(batch.column("text"))
             codes = _codes(keys, model)[index]
             chosen = np.arange(turn, len(codes), TURNS)
@@ -242,7 +244,7 @@ def _score(shared, space: float, ending_space: np.ndarray):
         known, number = known[order], number[order]
         parts = []
         for batch in texts.combine_chunks().to_batches():
-            for part in slices(iter([batch])):
+            for part in slices(iter([batch]), limit=SLICE):
                 keys, index, counts = _tokens(part.column("text"))
                 c = number[np.searchsorted(known, keys)]
                 logs, c, codes = np.log10(c + SMOOTH)[index], c[index], _codes(keys, model)[index]
