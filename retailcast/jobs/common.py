@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from retailcast.session import table_path
@@ -13,6 +15,6 @@ def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_order_lines(spark, table_path(data_dir, "order_lines"))
 
 
-def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean order lines of a data folder (see ``clean_lines``)."""
-    return clean_lines(raw_lines(spark, data_dir))
+def lines(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Clean order lines of a data folder, all or only some ``columns`` (see ``clean_lines``)."""
+    return clean_lines(raw_lines(spark, data_dir), columns)

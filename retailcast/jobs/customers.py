@@ -54,39 +54,43 @@ def clean_order_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def department_purchase_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.department_purchase_stats(lines(spark, data_dir))
+    columns = ["customer_id", "order_key", "department_name", "shipped_sold_amt", "discount"]
+    return C.department_purchase_stats(lines(spark, data_dir, columns))
 
 
 def end_use_purchase_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.end_use_purchase_stats(lines(spark, data_dir))
+    return C.end_use_purchase_stats(lines(spark, data_dir, ["customer_id", "order_key", "end_use_desc", *C.ITEM_MEASURES]))
 
 
 def item_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.item_means(lines(spark, data_dir))
+    return C.item_means(lines(spark, data_dir, ["customer_id", "department_name", *C.ITEM_MEASURES]))
 
 
 def category_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.category_extremes(lines(spark, data_dir))
+    return C.category_extremes(lines(spark, data_dir, ["customer_id", *C.EXTREME_COLUMNS]))
 
 
 def customer_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.customer_value_summary(lines(spark, data_dir))
+    columns = ["customer_id", "order_key", "order_date", "shipped_sold_amt", "shipped_cost_amt"]
+    return C.customer_value_summary(lines(spark, data_dir, columns))
 
 
 def customer_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.customer_demographics(lines(spark, data_dir), AS_OF)
+    columns = ["customer_id", "birth_date", "card_open_date", "card_close_date"]
+    return C.customer_demographics(lines(spark, data_dir, columns), AS_OF)
 
 
 def distinct_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.distinct_domains(lines(spark, data_dir))
+    return C.distinct_domains(lines(spark, data_dir, ["customer_id", "order_date", "department_name"]))
 
 
 def first_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.first_customers(lines(spark, data_dir), FIRST_CUSTOMERS)
+    columns = ["customer_id", "order_date", "department_name", "is_emailable"]
+    return C.first_customers(lines(spark, data_dir, columns), FIRST_CUSTOMERS)
 
 
 def active_in_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.active_in_all_years(lines(spark, data_dir))
+    return C.active_in_all_years(lines(spark, data_dir, ["customer_id", "order_date"]))
 
 
 # --------------------------------------------------------------------------

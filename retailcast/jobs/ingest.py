@@ -95,7 +95,7 @@ def export_department_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes each department's buyers per month into its own folder
     (``department_name=<name>/``) and returns the rows read back."""
     path = run_dir(spark, "department_cohorts")
-    buyers = C.department_month_buyers(lines(spark, data_dir))
+    buyers = C.department_month_buyers(lines(spark, data_dir, ["customer_id", "order_date", "department_name", "shipped_sold_amt"]))
     buyers.write.partitionBy("department_name").parquet(path)
     back = spark.read.schema(COHORT_SCHEMA).parquet(path)
     return back.select("department_name", "month", "customer_id", "n_lines", "sold")

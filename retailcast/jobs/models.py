@@ -113,13 +113,13 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def production_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples of the latest reference date, in the stored-record layout."""
-    return PP.model_samples(lines(spark, data_dir), PRODUCTION_RUN, SAMPLE_FEATURES)
+    return PP.model_samples(lines(spark, data_dir, PP.LINE_COLUMNS), PRODUCTION_RUN, SAMPLE_FEATURES)
 
 
 def eval_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled samples of one reference date after the training range, in
     the stored-record layout."""
-    return PP.model_samples(lines(spark, data_dir), EVAL_RUN, SAMPLE_FEATURES)
+    return PP.model_samples(lines(spark, data_dir, PP.LINE_COLUMNS), EVAL_RUN, SAMPLE_FEATURES)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +152,7 @@ def backtest_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     figures are NULL where the history holds only one class.
     """
     checkpoint_root(spark)
-    order_lines = lines(spark, data_dir).checkpoint(eager=True)
+    order_lines = lines(spark, data_dir, PP.LINE_COLUMNS).checkpoint(eager=True)
 
     def replay(date: dt.date) -> tuple:
         history = PP.SampleConfig(start=date - dt.timedelta(days=BACKTEST_DAYS), end=date - dt.timedelta(days=1))

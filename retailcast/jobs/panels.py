@@ -34,24 +34,24 @@ IMPUTED = ("sd_sold", "var_sold", "sd_discount", "var_discount")
 
 
 def rolling_spend_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.rolling_spend_stats(P.windowed(lines(spark, data_dir), ROLLING))
+    return P.rolling_spend_stats(P.windowed(lines(spark, data_dir, P.LINE_COLUMNS), ROLLING))
 
 
 def rolling_department_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.rolling_department_stats(P.windowed(lines(spark, data_dir), ROLLING), ROLLING)
+    return P.rolling_department_stats(P.windowed(lines(spark, data_dir, P.LINE_COLUMNS), ROLLING), ROLLING)
 
 
 def bought_before_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    ls = lines(spark, data_dir)
+    ls = lines(spark, data_dir, P.LINE_COLUMNS)
     return P.bought_before_flags(P.windowed(ls, ROLLING), P.used_lines(ls, ROLLING), ROLLING)
 
 
 def rolling_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.rolling_category_mix(P.windowed(lines(spark, data_dir), ROLLING))
+    return P.rolling_category_mix(P.windowed(lines(spark, data_dir, P.LINE_COLUMNS), ROLLING))
 
 
 def baseline_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.baseline_dataset(lines(spark, data_dir), ROLLING)
+    return P.baseline_dataset(lines(spark, data_dir, P.LINE_COLUMNS), ROLLING)
 
 
 def baseline_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def baseline_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_training_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline rows with their customer split side, and missing deviations
     and variances filled with the training side's means."""
-    ls = lines(spark, data_dir)
+    ls = lines(spark, data_dir, P.LINE_COLUMNS)
     sides = S.split_by_customer(ls, "customer_id", TRAIN_TENTHS)
     rows = baseline_dataset(spark, data_dir).join(sides, "customer_id", "left")
     train = rows.filter(F.col("side") == "train")
@@ -84,7 +84,7 @@ def impute_training_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.monthly_groups(lines(spark, data_dir), *MONTHLY)
+    return P.monthly_groups(lines(spark, data_dir, P.LINE_COLUMNS), *MONTHLY)
 
 
 def monthly_spend_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def split_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_period_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.next_period_target(lines(spark, data_dir), "Pants", YEAR_BASE, YEAR_NEXT)
+    return P.next_period_target(lines(spark, data_dir, P.LINE_COLUMNS), "Pants", YEAR_BASE, YEAR_NEXT)
 
 
 # --------------------------------------------------------------------------

@@ -20,16 +20,16 @@ GRID_BINS = 10
 
 
 def category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.category_profile(lines(spark, data_dir))
+    return P.category_profile(lines(spark, data_dir, P.LINE_COLUMNS))
 
 
 def category_pair_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.category_pair_profile(lines(spark, data_dir))
+    return P.category_pair_profile(lines(spark, data_dir, P.LINE_COLUMNS))
 
 
 def category_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct customers by payment code (rows) and channel D and R."""
-    return P.crosstab(lines(spark, data_dir), "pay_type_cd", "master_channel", ("D", "R"))
+    return P.crosstab(lines(spark, data_dir, P.LINE_COLUMNS), "pay_type_cd", "master_channel", ("D", "R"))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

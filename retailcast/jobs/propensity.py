@@ -19,67 +19,67 @@ TRAIN_RUN = P.SampleConfig(start=dt.date(2017, 10, 1), end=dt.date(2018, 2, 10),
 
 def reference_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reference dates of the train, eval and production modes."""
-    return P.reference_dates(lines(spark, data_dir), TRAIN_RUN)
+    return P.reference_dates(lines(spark, data_dir, P.LINE_COLUMNS), TRAIN_RUN)
 
 
 def date_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last order date, lines and customers within the run's range."""
-    return P.date_extent(lines(spark, data_dir), TRAIN_RUN.start, TRAIN_RUN.end)
+    return P.date_extent(lines(spark, data_dir, P.LINE_COLUMNS), TRAIN_RUN.start, TRAIN_RUN.end)
 
 
 def eligible_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer x target department x reference date rows of the run."""
-    return P.eligible_spine(lines(spark, data_dir), TRAIN_RUN)
+    return P.eligible_spine(lines(spark, data_dir, P.LINE_COLUMNS), TRAIN_RUN)
 
 
 def lookback_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sums and means of ten measures over each row's lookback window."""
-    return P.feature_rows(lines(spark, data_dir), TRAIN_RUN, P.lookback_amount_columns())
+    return P.feature_rows(lines(spark, data_dir, P.LINE_COLUMNS), TRAIN_RUN, P.lookback_amount_columns())
 
 
 def recency_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days since the latest window purchase, overall and in the department."""
-    return P.feature_rows(lines(spark, data_dir), TRAIN_RUN, P.recency_columns(TRAIN_RUN))
+    return P.feature_rows(lines(spark, data_dir, P.LINE_COLUMNS), TRAIN_RUN, P.recency_columns(TRAIN_RUN))
 
 
 def frequency_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window line counts, overall and in the department."""
-    return P.feature_rows(lines(spark, data_dir), TRAIN_RUN, P.frequency_columns())
+    return P.feature_rows(lines(spark, data_dir, P.LINE_COLUMNS), TRAIN_RUN, P.frequency_columns())
 
 
 def age_at_reference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer age in years at the reference date."""
-    return P.feature_rows(lines(spark, data_dir), TRAIN_RUN, P.age_columns())
+    return P.feature_rows(lines(spark, data_dir, P.LINE_COLUMNS), TRAIN_RUN, P.age_columns())
 
 
 def history_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether window lines carry first-order, channel-first and prior dates."""
-    return P.feature_rows(lines(spark, data_dir), TRAIN_RUN, P.history_flag_columns())
+    return P.feature_rows(lines(spark, data_dir, P.LINE_COLUMNS), TRAIN_RUN, P.history_flag_columns())
 
 
 def purchase_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean days between distinct purchase days in the window."""
-    return P.feature_rows(lines(spark, data_dir), TRAIN_RUN, P.cadence_columns(TRAIN_RUN))
+    return P.feature_rows(lines(spark, data_dir, P.LINE_COLUMNS), TRAIN_RUN, P.cadence_columns(TRAIN_RUN))
 
 
 def purchase_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the customer buys in the department in the next 30 days."""
-    return P.feature_rows(lines(spark, data_dir), TRAIN_RUN, P.label_columns(TRAIN_RUN))
+    return P.feature_rows(lines(spark, data_dir, P.LINE_COLUMNS), TRAIN_RUN, P.label_columns(TRAIN_RUN))
 
 
 def order_date_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted distinct window order dates, overall and in the department."""
-    return P.feature_rows(lines(spark, data_dir), TRAIN_RUN, P.date_list_columns(), with_dates=True)
+    return P.feature_rows(lines(spark, data_dir, P.LINE_COLUMNS), TRAIN_RUN, P.date_list_columns(), with_dates=True)
 
 
 def department_daily_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Department one-hot features by the latest earlier sale day."""
-    return P.department_daily_mix(lines(spark, data_dir), TRAIN_RUN)
+    return P.department_daily_mix(lines(spark, data_dir, P.LINE_COLUMNS), TRAIN_RUN)
 
 
 def training_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys, label and the 61 features of the configured training run."""
-    return P.training_samples(lines(spark, data_dir), TRAIN_RUN)
+    return P.training_samples(lines(spark, data_dir, P.LINE_COLUMNS), TRAIN_RUN)
 
 
 def sample_run_report(spark: SparkSession, data_dir: str) -> DataFrame:

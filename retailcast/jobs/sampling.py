@@ -38,7 +38,7 @@ def split_by_customer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 80% of customers (by id) train, the rest are held out."""
-    return S.split_by_customer(lines(spark, data_dir), "customer_id", 8)
+    return S.split_by_customer(lines(spark, data_dir, ["customer_id"]), "customer_id", 8)
 
 
 def split_random(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -153,7 +153,8 @@ def ab_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     each customer's latest reference date."""
     dates = latest(spark, data_dir).groupBy("customer_id").agg(F.max("reference_date").alias("reference_date"))
     assigned = ab_assign(spark, data_dir).join(dates, "customer_id")
-    return C.ab_outcome(assigned, lines(spark, data_dir), AB_RESPONSE_DAYS)
+    columns = ["customer_id", "order_date", "department_name", "shipped_sold_amt"]
+    return C.ab_outcome(assigned, lines(spark, data_dir, columns), AB_RESPONSE_DAYS)
 
 
 # --------------------------------------------------------------------------

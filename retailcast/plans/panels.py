@@ -52,6 +52,9 @@ class RollingConfig:
 
 MEASURES = (("sold", "shipped_sold_amt"), ("discount", "discount"))
 
+#: Columns of the order lines that this module reads.
+LINE_COLUMNS = ("customer_id", "order_date", "department_name", *[c for _, c in MEASURES], *[c for _, c, _ in CATEGORY_MIX])
+
 
 def buckets(cfg: RollingConfig) -> list[str]:
     return [department_slug(d) for d in cfg.departments] + ["other"]

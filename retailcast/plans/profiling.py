@@ -21,6 +21,9 @@ from retailcast.operators.ranking import global_positions
 #: The main category columns, in profiling order.
 PROFILE_COLUMNS = ("pay_type_cd", "end_use_desc", "master_channel", "fabric_category_desc")
 
+#: Columns of the order lines that this module reads.
+LINE_COLUMNS = ("customer_id", *PROFILE_COLUMNS)
+
 #: Columns whose blank value is not a category of its own.
 BLANK_IS_MISSING = ("end_use_desc",)
 

@@ -70,6 +70,12 @@ class SampleConfig:
         return (self.end - self.start).days if self.missing_days is None else self.missing_days
 
 
+#: Columns of the order lines that this module reads.
+LINE_COLUMNS = (
+    "customer_id", "order_date", "department_name", "is_emailable", "birth_date", *LOOKBACK_MEASURES, *HISTORY_DATES,
+)
+
+
 class NoReferenceDates(ValueError):
     """The order lines leave no reference date to build samples for."""
 

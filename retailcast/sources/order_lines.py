@@ -7,7 +7,9 @@ into the line table every other job reads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailcast.functions.columns import customer_number
@@ -44,7 +46,13 @@ def clean_columns() -> list[str]:
     return list(HEAD_COLUMNS) + rest
 
 
-def clean_lines(raw: DataFrame) -> DataFrame:
+def _fingerprint() -> list[Column]:
+    """128 bits that tell raw rows apart. Spark's hashes skip NULLs, so where they stand is hashed too."""
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in RAW_COLUMNS])
+    return [F.xxhash64(F.lit(seed), nulls, *RAW_COLUMNS).alias(f"_row{seed}") for seed in (0, 1)]
+
+
+def clean_lines(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Clean order lines, one row per distinct raw line with a valid customer.
 
     Rows identical in every raw column count once. Rows whose ``ilink`` is
@@ -52,14 +60,21 @@ def clean_lines(raw: DataFrame) -> DataFrame:
     in ``ilink``; ``is_emailable`` is true only for ``'Y'``. Text is kept as
     given. The de-duplication hashes on every column, so a customer with a
     large share of the lines does not concentrate in one task.
+
+    With ``columns``, only these are returned. The shuffle then carries them
+    and a fingerprint of the raw row instead of the whole row.
     """
-    valid = raw.filter(customer_number("ilink").isNotNull()).dropDuplicates()
-    out = valid.select(
-        customer_number("ilink").alias("customer_id"),
-        *[c for c in RAW_COLUMNS if c not in ("ilink", "is_emailable_ind")],
-        F.coalesce(F.col("is_emailable_ind") == "Y", F.lit(False)).alias("is_emailable"),
-    )
-    return out.select(*clean_columns())
+    valid = raw.filter(customer_number("ilink").isNotNull())
+    derived = {
+        "customer_id": customer_number("ilink"),
+        "is_emailable": F.coalesce(F.col("is_emailable_ind") == "Y", F.lit(False)),
+    }
+    if columns is None:
+        valid = valid.dropDuplicates()
+    chosen = [derived.get(c, F.col(c)).alias(c) for c in columns or clean_columns()]
+    if columns is None:
+        return valid.select(*chosen)
+    return valid.select(*chosen, *_fingerprint()).distinct().select(*columns)
 
 
 def clean_report(raw: DataFrame) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 
 from retailcast.jobs import customers as J
+from retailcast.sources.order_lines import clean_lines
 from tests.oracle import assert_same, duckdb_frame
 
 CASES = [
@@ -34,3 +37,14 @@ def test_clean_report_counts(spark, sf001):
 
 def test_clean_report(spark, sf001):
     assert_same(J.clean_order_lines_report(spark, sf001), duckdb_frame(sf001, J.CLEAN_ORDER_LINES_REPORT_SQL))
+
+
+def test_chosen_columns_keep_every_distinct_line(spark, sf0001):
+    """Made-up lines that differ only outside the chosen columns, or in where a NULL stands."""
+    schema = J.raw_lines(spark, sf0001).schema
+    base = dict.fromkeys(schema.names) | {"ilink": "42", "order_key": 1}
+    one = Decimal("1.00")
+    changed = [{}, {}, {"ilink": "042"}, {"class_name": "a"}, {"styletypedesc": "a"}, {"discount": one}, {"markdown": one}, {"ilink": ""}]
+    raw = spark.createDataFrame([tuple((base | c).values()) for c in changed], schema)
+    got = clean_lines(raw, ["customer_id", "order_key"])
+    assert got.collect() == [(42, 1)] * 6 and clean_lines(raw).count() == 6
