@@ -1,10 +1,12 @@
 """A hashed maximum-entropy language model, trained and applied on Spark.
 
-The probability of a token is factored: first its class given what stands before
-it, then the word in its class. The ``HEAD`` most frequent words form classes of
-``SLOTS`` words, chosen by a second softmax on the same context. All other
-words are classed by how they end, and have their relative frequency there.
-Context is described by hashed n-gram and skip features of the last three tokens.
+The probability of a token is that of its path through a tree whose nodes have
+``WIDTH`` branches, each chosen by a softmax on what stands before the token.
+Frequent words are leaves, the most frequent ones close to the root; all but
+``HEAD`` of them lie below the node of their ending. The other words of an ending
+share one leaf and have their relative frequency there. Context is described by
+hashed n-gram and skip features of the last three tokens. The number of frequent
+words and that of weight rows grow with the square root of the tokens.
 
 1. Word counts. The corpus is dealt into units; each asks for the counts of its
    distinct words, and every bucket of words adds up and answers.
@@ -29,16 +31,19 @@ from retailcast.llm import exchange
 from retailcast.llm.arrays import lists, mix64, runs, slices, string_hashes, word_lists
 from retailcast.llm.tables import partitions, saved
 
-#: Words in one class of frequent words, and the number of words in such classes.
-SLOTS = 32
+#: Branches of a node.
+WIDTH = 32
+#: Words that a node holds two levels below itself; the others lie deeper.
 HEAD = 512
-#: Classes of the other words, by their ending.
+#: Classes of the words outside the root's two levels, by their ending.
 ENDINGS = 16
-CLASSES = HEAD // SLOTS + ENDINGS
-#: Rows of the hashed weight table, and features per token.
+#: Frequent words, and rows of the hashed weight table, per square root of the number of tokens.
+GROWTH = 4
+#: Fewest rows of the weight table, rows in a block of it, and features per token.
 ROWS = 1 << 13
+BLOCK = 1 << 12
 FEATURES = 4
-#: Turns of training. Every turn takes another part of the tokens, so that each token is an example once.
+#: Turns of training.
 TURNS = 1
 #: Tokens per step.
 STEP = 4096
@@ -57,14 +62,16 @@ SCORED = "doc bigint, held_out boolean, n_tokens bigint, n_known bigint, base_sc
 
 
 class Model(NamedTuple):
-    """``words``: frequent words by slot, most frequent first; ``by_class`` and
-    ``by_slot``: weight rows per feature; ``priors``: log counts of classes and slots."""
+    """``words``: frequent words in order of their hash, with their ``leaf``; ``steps``: per level and
+    leaf, node times ``WIDTH`` plus branch, or -1 below the leaf; ``prior``: log counts of branches per
+    node; ``weights``: hashed rows, each with the number of times it was trained in ``seen``."""
 
     words: np.ndarray
-    class_prior: np.ndarray
-    slot_prior: np.ndarray
-    by_class: np.ndarray
-    by_slot: np.ndarray
+    leaf: np.ndarray
+    steps: np.ndarray
+    prior: np.ndarray
+    weights: np.ndarray
+    seen: np.ndarray
 
 
 class Tokens(NamedTuple):
@@ -121,47 +128,90 @@ def _ask(buckets: int):
     return run
 
 
-def _answer(table: pa.Table) -> pa.Table:
+def _growing(tokens: float) -> int:
+    return int(GROWTH * tokens**0.5)
+
+
+def _answer(buckets: int):
     """Adds up a bucket's words and answers every unit.
 
-    Also tells, as unit -1, each ending's tokens and distinct words and, as unit -2, the most frequent words.
+    Also tells, as unit -1, each ending's tokens and distinct words and, as unit -2, the most frequent words:
+    twice the bucket's share of those that the model takes, as buckets differ.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        asked = table["words"].combine_chunks()
+        flat, n = asked.flatten().to_numpy(), asked.value_lengths().to_numpy()
+        words, inverse = np.unique(flat, return_inverse=True)
+        total = np.bincount(inverse, weights=table["counts"].combine_chunks().flatten().to_numpy()).astype(np.int64)
+        ending = words & (ENDINGS - 1)
+        sums = np.bincount(ending, weights=total, minlength=ENDINGS).astype(np.int64)
+        kinds = np.bincount(ending, weights=total > 0, minlength=ENDINGS).astype(np.int64)
+        top = np.argsort(-total, kind="stable")[: HEAD + 2 * _growing(total.sum() * buckets) // buckets]
+        top = top[total[top] > 0]
+        return pa.table(
+            {
+                "unit": pa.array(np.concatenate([table["unit"].to_numpy(), [-1, -2]]).astype(np.int32)),
+                "words": lists(np.concatenate([flat, sums, words[top]]), np.concatenate([n, [ENDINGS, len(top)]])),
+                "counts": lists(np.concatenate([total[inverse], kinds, total[top]]), np.concatenate([n, [ENDINGS, len(top)]])),
+            }
+        )
+
+    return run
+
+
+def _tree(endings: np.ndarray) -> np.ndarray:
+    """``steps`` of a model whose frequent words, most frequent first, have these endings.
+
+    Leaves are numbered like the words; the shared leaf of each ending follows. In every node the first
+    ``HEAD`` words take half of the branches, ``WIDTH`` words each, and the others are dealt over the rest.
     """
-    asked = table["words"].combine_chunks()
-    flat, n = asked.flatten().to_numpy(), asked.value_lengths().to_numpy()
-    words, inverse = np.unique(flat, return_inverse=True)
-    total = np.bincount(inverse, weights=table["counts"].combine_chunks().flatten().to_numpy()).astype(np.int64)
-    ending = words & (ENDINGS - 1)
-    sums = np.bincount(ending, weights=total, minlength=ENDINGS).astype(np.int64)
-    kinds = np.bincount(ending, weights=total > 0, minlength=ENDINGS).astype(np.int64)
-    top = np.argsort(-total, kind="stable")[:HEAD]
-    top = top[total[top] > 0]
-    return pa.table(
-        {
-            "unit": pa.array(np.concatenate([table["unit"].to_numpy(), [-1, -2]]).astype(np.int32)),
-            "words": lists(np.concatenate([flat, sums, words[top]]), np.concatenate([n, [ENDINGS, len(top)]])),
-            "counts": lists(np.concatenate([total[inverse], kinds, total[top]]), np.concatenate([n, [ENDINGS, len(top)]])),
-        }
-    )
+    size = len(endings) + ENDINGS
+    ending = np.concatenate([endings, np.arange(ENDINGS)])
+    at, rank, node, last, nodes, steps = np.arange(size), np.arange(size), np.zeros(size, np.int64), np.zeros(size, bool), 1, []
+    while len(at):
+        shared = at >= len(endings)
+        near = ~shared & (rank < HEAD)
+        half = HEAD // WIDTH
+        far = half + ending[at] if not steps else np.where(shared, WIDTH - 1, half + rank % (WIDTH - 1 - half))
+        step = node * WIDTH + np.where(last, rank, np.where(near, rank // WIDTH, far))
+        steps.append(np.full(size, -1, np.int32))
+        steps[-1][at] = step
+        on = ~last & ~(shared & (len(steps) > 1))
+        at, last = at[on], near[on]
+        found, node = np.unique(step[on], return_inverse=True)
+        order = np.argsort(node, kind="stable")
+        ends = runs(node[order])
+        rank = np.empty(len(at), np.int64)
+        rank[order] = np.arange(len(at)) - np.repeat(ends[:-1], np.diff(ends))
+        node, nodes = node + nodes, nodes + len(found)
+    return np.stack(steps)
 
 
 def _codes(keys: np.ndarray, model: Model) -> np.ndarray:
-    """Slot of a frequent word, else ``HEAD`` plus its class by ending."""
-    order = np.argsort(model.words)
-    at = np.searchsorted(model.words, keys, sorter=order).clip(max=len(order) - 1)
-    found = order[at]
-    return np.where(model.words[found] == keys, found, HEAD + (keys & np.uint64(ENDINGS - 1)).astype(np.int64))
+    """Leaf of each word: its own or that of its ending."""
+    at = np.searchsorted(model.words, keys).clip(max=len(model.words) - 1)
+    return np.where(model.words[at] == keys, model.leaf[at], len(model.words) + (keys & np.uint64(ENDINGS - 1)).astype(np.int64))
+
+
+def _features(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Hashes of each token's context: the last token, the last two, the second last and the third last."""
+    place = np.arange(len(codes)) - np.repeat(np.cumsum(counts) - counts, counts)
+    last = [np.where(place >= k, np.roll(codes, k) + 1, 0).astype(np.uint64) for k in (1, 2, 3)]
+    seen = (last[0], last[0] << np.uint64(30) | last[1], last[1], last[2])
+    return np.stack([mix64(x * np.uint64(FEATURES) + np.uint64(i)) >> np.uint64(32) for i, x in enumerate(seen)]).astype(np.int64)
 
 
-def _features(codes: np.ndarray, counts: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Weight rows of the context of the tokens ``at``: the last token, the last two, the second last and the third last."""
-    place = (np.arange(len(codes)) - np.repeat(np.cumsum(counts) - counts, counts))[at]
-    last = [np.where(place >= k, codes[at - k] + 1, 0).astype(np.uint64) for k in (1, 2, 3)]
-    seen = (last[0], last[0] << np.uint64(12) | last[1], last[1], last[2])
-    return np.stack([mix64(x * np.uint64(FEATURES) + np.uint64(i)) % np.uint64(ROWS) for i, x in enumerate(seen)]).astype(np.int64)
+def _choices(model: Model, features: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All branches taken on the way to the tokens' leaves: token, weight rows, node and branch."""
+    steps = model.steps.take(codes, axis=1)
+    level, token = np.nonzero(steps >= 0)
+    node, branch = np.divmod(steps[level, token].astype(np.int64), WIDTH)
+    return token, (features.take(token, axis=1) + node * 2654435761) % len(model.weights), node, branch
 
 
 def _softmax(rows: np.ndarray, table: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """Probabilities of each token's classes or slots, from the sum of its weight rows."""
+    """Probabilities of the branches, from the sum of the weight rows."""
     z = table.take(rows[0], axis=0) + prior
     for r in rows[1:]:
         z += table.take(r, axis=0)
@@ -171,54 +221,40 @@ def _softmax(rows: np.ndarray, table: np.ndarray, prior: np.ndarray) -> np.ndarr
     return z
 
 
-def _slot_rows(rows: np.ndarray, group: np.ndarray) -> np.ndarray:
-    return (rows + group * 2654435761) % ROWS
-
-
 def _descend(table: np.ndarray, seen: np.ndarray, rows: np.ndarray, gradient: np.ndarray) -> None:
     """Moves each weight row against its mean gradient, less the more often the row has been seen."""
-    flat = rows.ravel()
-    order = np.argsort(flat.astype(np.uint16), kind="stable")  # row numbers are short, which sorts fast
-    ends = runs(flat[order])
-    row, n = flat[order[ends[:-1]]], np.diff(ends)
+    flat = np.sort(rows.ravel() << 32 | np.arange(rows.size))  # faster than argsort
+    flat, order = flat >> 32, flat & 0xFFFFFFFF
+    ends = runs(flat)
+    row, n = flat[ends[:-1]], np.diff(ends)
     # two columns at a time, as complex numbers, which halves the time of the sums
     total = np.add.reduceat(gradient.take(order % rows.shape[1], axis=0).view(np.complex64), ends[:-1], axis=0).view(np.float32)
     seen[row] += n
     table[row] -= (RATE / (seen[row] + 20.0) ** 0.9)[:, None].astype(np.float32) * total
 
 
-def _train(shared, turn: int):
+def _train(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model: Model = shared.value
-        by_class, by_slot = model.by_class.copy(), model.by_slot.copy()
-        class_seen, slot_seen, examples = np.zeros(ROWS), np.zeros(ROWS), 0
+        weights, seen, examples = model.weights.copy(), model.seen.copy(), 0
         for batch in slices(batches, limit=SLICE):
             keys, index, counts = _tokens(batch.column("text"))
             codes = _codes(keys, model)[index]
-            chosen = np.arange(turn, len(codes), TURNS)
-            features, codes = _features(codes, counts, chosen), codes[chosen]
-            chosen = np.arange(len(chosen))
+            features = _features(codes, counts)
             # neighbours are alike, so each step takes tokens from all over the slice
-            for part in (chosen[i :: max(1, len(chosen) // STEP)] for i in range(max(1, len(chosen) // STEP))):
-                rows, code = features[:, part], codes[part]
-                group = np.where(code < HEAD, code // SLOTS, code - HEAD + HEAD // SLOTS)
-                p = _softmax(rows, by_class, model.class_prior)
-                p[np.arange(len(part)), group] -= 1
-                _descend(by_class, class_seen, rows, p)
-                inner = code < HEAD
-                if inner.any():
-                    rows, group, slot = _slot_rows(rows[:, inner], group[inner]), group[inner], code[inner] % SLOTS
-                    p = _softmax(rows, by_slot, model.slot_prior[group])
-                    p[np.arange(len(slot)), slot] -= 1
-                    _descend(by_slot, slot_seen, rows, p)
-                examples += len(part)
+            steps = max(1, len(codes) // STEP)
+            for i in range(steps):
+                _, rows, node, branch = _choices(model, features[:, i::steps], codes[i::steps])
+                p = _softmax(rows, weights, model.prior[node])
+                p[np.arange(len(p)), branch] -= 1
+                _descend(weights, seen, rows, p)
+            examples += len(codes)
         if examples:
-            change = np.concatenate([by_class - model.by_class, by_slot - model.by_slot], 1) * np.float32(examples)
-            blocks = np.split(change, 16)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(16), pa.int32()), pa.array([examples] * 16, pa.int64()), pa.array([b.tobytes() for b in blocks], pa.binary())],
-                names=["block", "examples", "change"],
-            )
+            change = np.column_stack([weights - model.weights, seen - model.seen]) * np.float32(examples)
+            for i in range(0, len(change), BLOCK):
+                yield pa.RecordBatch.from_pydict(
+                    {"block": pa.array([i // BLOCK], pa.int32()), "examples": [examples], "change": pa.array([change[i : i + BLOCK].tobytes()], pa.binary())}
+                )
 
     return run
 
@@ -248,18 +284,12 @@ def _score(shared, space: float, ending_space: np.ndarray):
                 keys, index, counts = _tokens(part.column("text"))
                 c = number[np.searchsorted(known, keys)]
                 logs, c, codes = np.log10(c + SMOOTH)[index], c[index], _codes(keys, model)[index]
-                features = _features(codes, counts, np.arange(len(codes)))
-                score = np.empty(len(codes))
+                features = _features(codes, counts)
+                score = np.where(codes < len(model.words), 0.0, logs - ending_space[(codes - len(model.words)).clip(0)])
                 for a in range(0, len(codes), STEP):
-                    rows, code = features[:, a : a + STEP], codes[a : a + STEP]
-                    inner = code < HEAD
-                    group = np.where(inner, code // SLOTS, code - HEAD + HEAD // SLOTS)
-                    p = np.log10(_softmax(rows, model.by_class, model.class_prior)[np.arange(len(code)), group].astype(float) + 1e-30)
-                    slot = code[inner] % SLOTS
-                    q = _softmax(_slot_rows(rows[:, inner], group[inner]), model.by_slot, model.slot_prior[group[inner]])
-                    p[inner] += np.log10(q[np.arange(len(slot)), slot].astype(float) + 1e-30)
-                    p[~inner] += logs[a : a + STEP][~inner] - ending_space[code[~inner] - HEAD]
-                    score[a : a + STEP] = p
+                    token, rows, node, branch = _choices(model, features[:, a : a + STEP], codes[a : a + STEP])
+                    p = _softmax(rows, model.weights, model.prior[node])[np.arange(len(token)), branch]
+                    score[a : a + STEP] += np.bincount(token, weights=np.log10(p.astype(float) + 1e-30))
                 starts = np.cumsum(counts) - counts
                 parts.append(
                     pa.table(
@@ -283,20 +313,22 @@ def _start(answers: DataFrame) -> tuple[Model, int, float, np.ndarray]:
     counts are divided by: among all words, and among those of each ending that aren't frequent."""
     totals = [(r.words, r.counts) for r in answers.where("unit = -1").collect()]
     sums, kinds = (np.sum([t[i] for t in totals] or [[0] * ENDINGS], 0) for i in (0, 1))
-    top = answers.where("unit = -2").select(F.explode(F.arrays_zip("words", "counts")).alias("w")).select("w.*")
-    top = top.orderBy(F.col("words") != int(END), F.desc("counts"), "words").limit(HEAD).collect()
-    words = np.array([r.words for r in top] or [int(END)], np.int64).view(np.uint64)
-    number = np.array([r.counts for r in top] or [0], float)
-    slots = np.zeros(HEAD)
-    slots[: len(number)] = number + SMOOTH
+    top = answers.where("unit = -2").select("words", "counts").toArrow()
+    words, number = (top[c].combine_chunks().flatten().to_numpy() for c in ("words", "counts"))
+    order = np.lexsort((words, -number, words != int(END)))[: max(HEAD, _growing(sums.sum()))]
+    words, number = (words[order].view(np.uint64), number[order].astype(float)) if len(order) else (np.array([END]), np.zeros(1))
     ending = (words & np.uint64(ENDINGS - 1)).astype(np.int64)
     rest = sums - np.bincount(ending, weights=number, minlength=ENDINGS)
     rest_kinds = kinds - np.bincount(ending, weights=number > 0, minlength=ENDINGS)
-    groups = np.concatenate([slots.reshape(-1, SLOTS).sum(1), rest + SMOOTH])
+    steps = _tree(ending)
+    taken = steps >= 0
+    weight = np.broadcast_to(np.concatenate([number, rest]) + SMOOTH, steps.shape)[taken]
+    prior = np.bincount(steps[taken], weights=weight, minlength=(steps.max() // WIDTH + 1) * WIDTH).reshape(-1, WIDTH)
     with np.errstate(divide="ignore"):
-        priors = np.maximum(np.log(groups), -1e4), np.maximum(np.log(slots.reshape(-1, SLOTS)), -1e4)
-    weights = np.zeros((ROWS, CLASSES), np.float32), np.zeros((ROWS, SLOTS), np.float32)
-    model = Model(words, *(p.astype(np.float32) for p in priors), *weights)
+        prior = np.maximum(np.log(prior), -1e4).astype(np.float32)
+    rows = max(ROWS, _growing(sums.sum()))
+    leaf = np.argsort(words)
+    model = Model(words[leaf], leaf, steps, prior, np.zeros((rows, WIDTH), np.float32), np.zeros(rows, np.float32))
     return model, int(sums.sum()), np.log10(sums.sum() + SMOOTH * (kinds.sum() + 1)), np.log10(rest + SMOOTH * (rest_kinds + 1))
 
 
@@ -319,14 +351,14 @@ def score_texts(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     units = units.repartition(n_units, "unit")
 
     asked = units.sortWithinPartitions("unit").mapInArrow(_ask(buckets), f"bucket int, {COUNTS}")
-    answers = saved(asked.groupBy("bucket").applyInArrow(_answer, COUNTS), "word-counts")
+    answers = saved(asked.groupBy("bucket").applyInArrow(_answer(buckets), COUNTS), "word-counts")
     model, train_tokens, space, ending_space = _start(answers)
     for turn in range(TURNS):
-        changes = rows.where("training").select("text").mapInArrow(_train(spark.sparkContext.broadcast(model), turn), "block int, examples bigint, change binary")
+        changes = rows.where("training").select("text").mapInArrow(_train(spark.sparkContext.broadcast(model)), "block int, examples bigint, change binary")
         blocks = changes.groupBy("block").applyInArrow(_add, "block int, examples bigint, change binary").orderBy("block").collect()
         if blocks:
-            change = np.concatenate([np.frombuffer(b.change, np.float32) / b.examples for b in blocks]).reshape(ROWS, -1)
-            model = model._replace(by_class=model.by_class + change[:, :CLASSES], by_slot=model.by_slot + change[:, CLASSES:])
+            change = np.concatenate([np.frombuffer(b.change, np.float32) / np.float32(b.examples) for b in blocks]).reshape(-1, WIDTH + 1)
+            model = model._replace(weights=model.weights + change[:, :WIDTH], seen=model.seen + change[:, WIDTH])
     score = _score(spark.sparkContext.broadcast(model), space, ending_space)
     scored = units.groupBy("unit").cogroup(answers.where("unit >= 0").groupBy("unit")).applyInArrow(score, SCORED)
     back = F.when(F.col("doc") != -(1 << 63), F.col("doc")).alias(doc_id)

@@ -248,3 +248,21 @@ def test_language_model_beats_word_frequencies(spark, docs, rows, empty):
     assert got.score.sum() > 0.8 * got.base_score.sum()
     assert language_model.score_texts(docs).count() == len(rows)
     assert language_model.score_texts(empty).count() == 0
+
+
+@pytest.fixture(scope="module")
+def word_pairs(spark):
+    """1500 words, all equally rare, of which every second follows from the one before."""
+    r = random.Random(4)
+    texts = [(i, " ".join(f"a{k} b{k}" for k in r.choices(range(750), k=100))) for i in range(3000)]
+    return spark.createDataFrame(texts, "doc_id bigint, text string")
+
+
+def loss(docs):
+    """Score of held-out texts as a share of that by word frequency; less is better."""
+    got = language_model.score_texts(docs).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    return got[0] / got[1]
+
+
+def test_language_model_predicts_words_beyond_the_most_frequent(word_pairs):
+    assert loss(word_pairs.coalesce(1)) < 0.69
