@@ -10,8 +10,10 @@ words and that of weight rows grow with the square root of the tokens.
 
 1. Word counts. The corpus is dealt into units; each asks for the counts of its
    distinct words, and every bucket of words adds up and answers.
-2. Training. Every task follows the gradient through its own texts; the
-   updates of all tasks are averaged, and the next turn starts from there.
+2. Training. Every turn takes other texts. Each task follows the gradient through
+   its own; the updates of all tasks are averaged, and the next turn starts from
+   there. Turns and tasks are as many as the tokens call for, however the input
+   is partitioned.
 3. Scoring. A unit's texts meet the answers to its questions and are scored in
    batches: a few rows of the weight table are added per token.
 """
@@ -43,8 +45,10 @@ GROWTH = 4
 ROWS = 1 << 13
 BLOCK = 1 << 12
 FEATURES = 4
-#: Turns of training.
-TURNS = 1
+#: Turns of training: two below four times ``TURN`` tokens, and one more for each doubling beyond.
+TURN = 1 << 20
+#: Tokens that a task trains on in a turn, per weight row. Each task sends the whole table, so it must have enough to learn.
+SHARE = 32
 #: Tokens per step.
 STEP = 4096
 RATE = 3.0
@@ -353,8 +357,11 @@ def score_texts(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     asked = units.sortWithinPartitions("unit").mapInArrow(_ask(buckets), f"bucket int, {COUNTS}")
     answers = saved(asked.groupBy("bucket").applyInArrow(_answer(buckets), COUNTS), "word-counts")
     model, train_tokens, space, ending_space = _start(answers)
-    for turn in range(TURNS):
-        changes = rows.where("training").select("text").mapInArrow(_train(spark.sparkContext.broadcast(model)), "block int, examples bigint, change binary")
+    turns = max(2, (train_tokens // TURN).bit_length())
+    tasks = max(1, train_tokens // (turns * SHARE * len(model.weights)))
+    for turn in range(turns):
+        texts = rows.where(F.col("training") & (F.pmod(F.xxhash64("mark", "doc"), F.lit(turns)) == turn)).select("text").coalesce(tasks)
+        changes = texts.mapInArrow(_train(spark.sparkContext.broadcast(model)), "block int, examples bigint, change binary")
         blocks = changes.groupBy("block").applyInArrow(_add, "block int, examples bigint, change binary").orderBy("block").collect()
         if blocks:
             change = np.concatenate([np.frombuffer(b.change, np.float32) / np.float32(b.examples) for b in blocks]).reshape(-1, WIDTH + 1)

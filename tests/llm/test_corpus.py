@@ -266,3 +266,7 @@ def loss(docs):
 
 def test_language_model_predicts_words_beyond_the_most_frequent(word_pairs):
     assert loss(word_pairs.coalesce(1)) < 0.69
+
+
+def test_language_model_does_not_depend_on_partitions(word_pairs):
+    assert loss(word_pairs.repartition(64)) < 0.69
