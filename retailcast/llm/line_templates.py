@@ -6,7 +6,8 @@ as a variable field everywhere. Other variable fields (a name, a title) stand
 in one stretch of the line, so below the leading words each line belongs to
 several templates, each of which leaves out another stretch. A template that
 occurs in enough documents is boilerplate: its lines stay in the first of them
-and go from all others.
+and go from all others. Long lines that are equal word for word do so from the
+second document on.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from retailcast.llm.tables import saved
 
 #: Documents in which a template must occur.
 DOCUMENTS = 10
+#: Documents in which a long line must occur word for word.
+COPIES = 2
 #: Leading words that are part of every template.
 LEADING = 3
 #: Stretches of the rest, of which a template leaves out one.
@@ -42,25 +45,30 @@ def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, words = word_lists(texts.flatten())
         if not counts.any():
             continue
-        codes = hashes(words)
+        plain = hashes(words)
+        codes = plain.copy()
         codes[pc.match_substring_regex(words.dictionary, "[0-9]").to_numpy(zero_copy_only=False)[words.indices.to_numpy()]] = FIELD
         full = np.flatnonzero(counts)
         n = counts[full]
         starts = np.cumsum(n) - n
         place = np.arange(len(codes)) - np.repeat(starts, n)
-        codes = mix64(codes + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        plain, codes = (mix64(c + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) for c in (plain, codes))
         rest = np.maximum(np.repeat(n, n) - LEADING, 1)
         stretch = np.where(place < LEADING, -1, (place - LEADING) * STRETCHES // rest)
         total = np.add.reduceat(codes, starts)
         line = np.arange(len(rows)) - np.searchsorted(rows, rows)
         docs, marks = (batch.column(c).to_numpy()[rows[full]] for c in ("doc", "mark"))
+        long = n >= SHORT
+        keys = mix64(np.add.reduceat(plain, starts) + n.astype(np.uint64))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(x[long]) for x in (docs, marks, line[full].astype(np.int32), keys.view(np.int64), long)], names=["doc", "mark", "line", "template", "copy"]
+        )
         for k in range(STRETCHES):
             left_out = np.add.reduceat(np.where(stretch == k, codes, np.uint64(0)), starts)
-            long = n >= SHORT
             chosen = long if k else np.ones(len(n), bool)
             keys = mix64(total - np.where(long, left_out, np.uint64(0)) + (n * STRETCHES + k).astype(np.uint64))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x[chosen]) for x in (docs, marks, line[full].astype(np.int32), keys.view(np.int64))], names=["doc", "mark", "line", "template"]
+                [pa.array(x[chosen]) for x in (docs, marks, line[full].astype(np.int32), keys.view(np.int64), np.zeros(len(n), bool))], names=["doc", "mark", "line", "template", "copy"]
             )
 
 
@@ -85,16 +93,18 @@ def remove_template_lines(docs: DataFrame, text: str = "text", doc_id: str = "do
     """``docs`` with boilerplate lines cut from ``text``, plus ``n_lines`` and ``n_removed``.
 
     All other columns stay as they are. Of each template in at least
-    ``documents`` documents, the lines of the first (smallest ``doc_id``) stay. A
+    ``documents`` documents, the lines of the first (smallest ``doc_id``) stay, as
+    does the first of long lines that are equal word for word. A
     null text is returned as an empty one with one line. Rows that repeat in id and
     text count as one document; different texts under one id count as several.
     """
     others = [c for c in docs.columns if c != text]
     corpus = exchange.keyed(docs, text, doc_id, [F.struct(*[F.col(f"`{c}`") for c in others]).alias("row")])
-    lines = saved(exchange.keyed(docs, text, doc_id).mapInArrow(_templates, "doc bigint, mark bigint, line int, template bigint"), "line-templates")
-    each = lines.groupBy("template", "doc", "mark").agg(F.lit(1).alias("one"))
-    common = each.groupBy("template").agg(F.count("one").alias("n"), F.min(F.struct("doc", "mark")).alias("first")).where(F.col("n") >= documents)
-    gone = lines.join(common, "template").where(F.struct("doc", "mark") != F.col("first"))
+    lines = saved(exchange.keyed(docs, text, doc_id).mapInArrow(_templates, "doc bigint, mark bigint, line int, template bigint, copy boolean"), "line-templates")
+    each = lines.groupBy("template", "copy", "doc", "mark").agg(F.lit(1).alias("one"))
+    common = each.groupBy("template", "copy").agg(F.count("one").alias("n"), F.min(F.struct("doc", "mark")).alias("first"))
+    common = common.where(F.col("n") >= F.when(F.col("copy"), min(COPIES, documents)).otherwise(documents))
+    gone = lines.join(common, ["template", "copy"]).where(F.struct("doc", "mark") != F.col("first"))
     gone = gone.groupBy("doc", "mark").agg(F.collect_set("line").alias("gone"))
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in others]).alias("row")).schema["row"].dataType.simpleString()
     cut = corpus.join(gone.hint("shuffle_hash"), ["doc", "mark"], "left")

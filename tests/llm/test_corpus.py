@@ -139,6 +139,13 @@ def test_template_lines(spark, docs, rows, empty):
     assert line_templates.remove_template_lines(empty).count() == 0
 
 
+def test_long_lines_go_from_the_second_document_on(spark):
+    line = "one long line that two quite different texts share word for word"
+    docs = spark.createDataFrame([(1, f"first\n{line}"), (2, f"second\n{line}\nshort line"), (3, "third\nshort line")], "doc_id bigint, text string")
+    got = {r.doc_id: r.text for r in line_templates.remove_template_lines(docs).collect()}
+    assert got == {1: f"first\n{line}", 2: "second\nshort line", 3: "third\nshort line"}
+
+
 def test_quality_counts(docs, rows, empty):
     def brute(text):
         w = re.findall(r"[^\x20\x09-\x0D]+", text or "")
