@@ -1,10 +1,10 @@
 """Removing lines that follow a template found in many documents.
 
 Like log parsers, this sorts lines into a tree of fixed depth: by number of
-words, then by their leading words, then by the rest. Words with a digit count
-as a variable field everywhere. Other variable fields (a name, a title) stand
-in one stretch of the line, so below the leading words each line belongs to
-several templates, each of which leaves out another stretch. A template that
+words, then by the words themselves. Words with a digit count as a variable field
+everywhere. Other variable fields (a name, a title) stand in one stretch of the
+line, so each long line belongs to several templates, each of which leaves out
+another stretch. In short lines it is one word after the first. A template that
 occurs in enough documents is boilerplate: its lines stay in the first of them
 and go from all others. Long lines that are equal word for word do so from the
 second document on.
@@ -28,11 +28,11 @@ from retailcast.llm.tables import saved
 DOCUMENTS = 10
 #: Documents in which a long line must occur word for word.
 COPIES = 2
-#: Leading words that are part of every template.
+#: Leading words, which are a stretch of their own.
 LEADING = 3
-#: Stretches of the rest, of which a template leaves out one.
+#: Stretches of the rest.
 STRETCHES = 4
-#: Shorter lines have one template, the whole line.
+#: Shorter lines have a template of the whole line and, from three words on, one without each word after the first.
 SHORT = 8
 
 FIELD = np.uint64(0x5851F42D4C957F2D)
@@ -54,7 +54,9 @@ def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = np.arange(len(codes)) - np.repeat(starts, n)
         plain, codes = (mix64(c + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) for c in (plain, codes))
         rest = np.maximum(np.repeat(n, n) - LEADING, 1)
-        stretch = np.where(place < LEADING, -1, (place - LEADING) * STRETCHES // rest)
+        size = np.repeat(n, n)
+        in_long = np.where(place < LEADING, STRETCHES, (place - LEADING) * STRETCHES // rest)
+        stretch = np.where(size >= SHORT, in_long, np.where((size > 2) & (place > 0), place - 1, -2))
         total = np.add.reduceat(codes, starts)
         line = np.arange(len(rows)) - np.searchsorted(rows, rows)
         docs, marks = (batch.column(c).to_numpy()[rows[full]] for c in ("doc", "mark"))
@@ -63,10 +65,11 @@ def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [pa.array(x[long]) for x in (docs, marks, line[full].astype(np.int32), keys.view(np.int64), long)], names=["doc", "mark", "line", "template", "copy"]
         )
-        for k in range(STRETCHES):
+        stretches = np.where(long, STRETCHES + 1, np.where(n > 2, n - 1, 0))
+        for k in range(-1, SHORT - 2):
             left_out = np.add.reduceat(np.where(stretch == k, codes, np.uint64(0)), starts)
-            chosen = long if k else np.ones(len(n), bool)
-            keys = mix64(total - np.where(long, left_out, np.uint64(0)) + (n * STRETCHES + k).astype(np.uint64))
+            chosen = (k < stretches) & (k >= 0) | ~long & (k < 0)
+            keys = mix64(total - left_out + (n * SHORT + k + 1).astype(np.uint64))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x[chosen]) for x in (docs, marks, line[full].astype(np.int32), keys.view(np.int64), np.zeros(len(n), bool))], names=["doc", "mark", "line", "template", "copy"]
             )

@@ -146,6 +146,14 @@ def test_long_lines_go_from_the_second_document_on(spark):
     assert got == {1: f"first\n{line}", 2: "second\nshort line", 3: "third\nshort line"}
 
 
+@pytest.mark.parametrize("line", ["Posted by {} in News", "Posted by {} in the news of this week"])
+def test_lines_with_a_changing_name_go(spark, line):
+    names = ["Anna", "Ben", "Cleo", "Dan", "Eva", "Finn", "Gus", "Hana", "Ian", "Jo", "Kim", "Lea"]  # made up for the test
+    docs = spark.createDataFrame([(i, line.format(x) + f"\n{x}") for i, x in enumerate(names)], "doc_id bigint, text string")
+    got = {r.doc_id: r.n_removed for r in line_templates.remove_template_lines(docs).collect()}
+    assert got == {i: int(i > 0) for i in range(len(names))}
+
+
 def test_quality_counts(docs, rows, empty):
     def brute(text):
         w = re.findall(r"[^\x20\x09-\x0D]+", text or "")
