@@ -1,18 +1,41 @@
-"""The corpus jobs: functions of (spark, data folder) over the ``documents`` and ``embeddings`` tables."""
+"""The corpus jobs: functions of (spark, data folder) over the ``documents``, ``embeddings`` and ``pages`` tables."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailcast.llm import byte_strings, language_model, line_templates, mixing, ngram_join, packing, passages, quality, sharding, vector_search
+from retailcast.llm import (
+    byte_strings,
+    infilling,
+    language_model,
+    line_templates,
+    mixing,
+    ngram_join,
+    packing,
+    passages,
+    quality,
+    sharding,
+    url_filter,
+    vector_codes,
+    vector_search,
+)
 from retailcast.llm.tables import SPACE, read_table, saved
+from retailcast.operators.joins import join_small
 
 #: Weights of the corpus mixture; whatever isn't named weighs 1.
 MIXTURE = {"domain": {"web0": 2.0}, "lang": {"en": 3.0}}
 
+#: Verdicts on hosts, their subdomains and paths, whatever their reputation.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+#: Pages count as bad if their host is named after one of these ...
+BAD_HOST = r"adult|ads-|bets|casino|pills|porn|spam"
+#: ... or if their text insults somebody.
+BAD_TEXT = r"(?i)\b(disgusting|idiot|loser|moron|pathetic|scum|worthless)\b"
+
 
 def domain(source: str = "source") -> Column:
     """Sources carry no domain, so they are grouped into four by a hash of their name."""
@@ -100,3 +123,46 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     finite = lambda x: ~F.isnan(x) & (F.abs(x) < float("inf"))
     scaled = F.transform("embedding", lambda x: F.when(finite(x), F.floor(x.cast("double") * 256).cast("double")))
     return vector_search.top_k(vectors.select("vec_id", scaled.alias("embedding")), F.col("vec_id") % 50 == 0)
+
+
+def filled_middles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of all documents in fill-in-the-middle form, and of the texts restored from it: see ``infilling``."""
+    cut = infilling.fill_in_middle(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return cut.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        digest(F.col("infilled")).alias("output_sha256"),
+        digest(infilling.restored("infilled", "form")).alias("restored_sha256"),
+    )
+
+
+def vector_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 16-byte code of every vector with its error, the error of its label, and a digest of the codebooks: see ``vector_codes``."""
+    coded, books = vector_codes.compress(read_table(spark, data_dir, "embeddings"))
+    key = F.coalesce(F.concat(F.lit("="), F.col("label").cast("string")), F.lit("")).alias("_label")
+    coded = saved(coded.select("vec_id", key, "codes", "error"), "vector-codes")
+    labels = coded.groupBy("_label").agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return join_small(coded, labels, ["_label"], "inner", max_rows=100_000).select(
+        "vec_id",
+        F.array_join(F.transform("codes", lambda x: F.lpad(F.lower(F.hex(x)), 2, "0")), "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each page, by its url: see ``url_filter``.
+
+    Pages carry no labels, so bad ones are told by the words of their host and text.
+    """
+    pages = read_table(spark, data_dir, "pages")
+    host, _ = url_filter.host_and_path(F.col("url"))
+    bad = host.rlike(BAD_HOST) | F.coalesce(F.col("html").rlike(BAD_TEXT), F.lit(False))
+    judged = url_filter.judge_urls(pages.select("page_id", "url", bad.alias("bad")), url_filter.rule_table(spark, URL_RULES), F.col("bad"))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "bad_chance")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from retailcast.session import run_dir
 
@@ -35,3 +36,18 @@ def partitions(spark: SparkSession) -> int:
 def fraction(*keys: Column | str) -> Column:
     """A value in [0, 1) that is uniform over distinct keys."""
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / F.lit(float(1 << 53))
+
+
+def packed_row(columns: list[str]) -> Column:
+    """The named columns as one struct ``row``, in which no name can clash; it may hold none."""
+    return F.struct(F.lit(None).cast("int").alias("_"), *[F.col(f"`{c}`") for c in columns]).alias("row")
+
+
+def unpacked_row(columns: list[str]) -> list[Column]:
+    """The columns that ``packed_row`` packed."""
+    return [F.col(f"row.`{c}`") for c in columns]
+
+
+def row_schema(rows: DataFrame, more: str) -> StructType:
+    """The column ``row`` of ``rows``, and then ``more`` columns."""
+    return StructType([rows.schema["row"], *StructType.fromDDL(more)])
