@@ -42,7 +42,7 @@ ENDINGS = 16
 #: Frequent words, and rows of the hashed weight table, per square root of the number of tokens.
 GROWTH = 4
 #: Fewest rows of the weight table, rows in a block of it, and features per token.
-ROWS = 1 << 13
+ROWS = 1 << 16
 BLOCK = 1 << 12
 FEATURES = 4
 #: Turns of training: two below four times ``TURN`` tokens, and one more for each doubling beyond.
@@ -52,6 +52,8 @@ SHARE = 32
 #: Tokens per step.
 STEP = 4096
 RATE = 3.0
+#: Rows with more gradients in a step are added up one by one, the others side by side.
+FREQUENT = 64
 #: Bytes of text in a unit.
 UNIT = 16 << 20
 #: Bytes of text that are trained on or scored at once; each token takes a few hundred bytes of memory then.
@@ -225,14 +227,30 @@ def _softmax(rows: np.ndarray, table: np.ndarray, prior: np.ndarray) -> np.ndarr
     return z
 
 
-def _descend(table: np.ndarray, seen: np.ndarray, rows: np.ndarray, gradient: np.ndarray) -> None:
-    """Moves each weight row against its mean gradient, less the more often the row has been seen."""
+def _sums(rows: np.ndarray, gradient: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct weight rows, most frequent first, how often each occurs and the sum of its gradients.
+
+    Most rows occur once or a few times, so all first gradients are taken at once, then
+    all second ones are added, and so on.
+    """
     flat = np.sort(rows.ravel() << 32 | np.arange(rows.size))  # faster than argsort
-    flat, order = flat >> 32, flat & 0xFFFFFFFF
+    flat, source = flat >> 32, (flat & 0xFFFFFFFF) % rows.shape[1]
     ends = runs(flat)
-    row, n = flat[ends[:-1]], np.diff(ends)
-    # two columns at a time, as complex numbers, which halves the time of the sums
-    total = np.add.reduceat(gradient.take(order % rows.shape[1], axis=0).view(np.complex64), ends[:-1], axis=0).view(np.float32)
+    order = np.argsort(-np.diff(ends), kind="stable")
+    start, n = ends[:-1][order], np.diff(ends)[order]
+    total = gradient.take(source[start], axis=0)
+    frequent = int(np.count_nonzero(n > FREQUENT))
+    for i in range(frequent):
+        total[i] = gradient.take(source[start[i] : start[i] + n[i]], axis=0).sum(0)
+    for k in range(1, int(n[frequent:].max(initial=1))):
+        more = int(np.searchsorted(-n, -k))  # rows that occur more than k times
+        total[frequent:more] += gradient.take(source[start[frequent:more] + k], axis=0)
+    return flat[start], n, total
+
+
+def _descend(table: np.ndarray, seen: np.ndarray, rows: np.ndarray, gradient: np.ndarray) -> None:
+    """Moves each weight row against its mean gradient, less the more often the row has been seen."""
+    row, n, total = _sums(rows, gradient)
     seen[row] += n
     table[row] -= (RATE / (seen[row] + 20.0) ** 0.9)[:, None].astype(np.float32) * total
 

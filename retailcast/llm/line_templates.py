@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from retailcast.llm import exchange
 from retailcast.llm.arrays import hashes, mix64, slices, word_lists
-from retailcast.llm.tables import saved
+from retailcast.llm.tables import packed_row, row_schema, saved, unpacked_row
 
 #: Documents in which a template must occur.
 DOCUMENTS = 10
@@ -87,29 +87,30 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n_removed.append(len(gone or ()))
             kept.append(text)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc"), batch.column("mark"), pa.array(n_lines, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.string()), batch.column("row")],
-            names=["doc", "mark", "n_lines", "n_removed", "kept_text", "row"],
+            [batch.column("row"), pa.array(n_lines, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.string())],
+            names=["row", "n_lines", "n_removed", "kept_text"],
         )
 
 
 def remove_template_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", documents: int = DOCUMENTS) -> DataFrame:
     """``docs`` with boilerplate lines cut from ``text``, plus ``n_lines`` and ``n_removed``.
 
-    All other columns stay as they are. Of each template in at least
+    All other columns stay as they are, but those with the added names are replaced. Of each template in at least
     ``documents`` documents, the lines of the first (smallest ``doc_id``) stay, as
     does the first of long lines that are equal word for word. A
     null text is returned as an empty one with one line. Rows that repeat in id and
     text count as one document; different texts under one id count as several.
     """
-    others = [c for c in docs.columns if c != text]
-    corpus = exchange.keyed(docs, text, doc_id, [F.struct(*[F.col(f"`{c}`") for c in others]).alias("row")])
-    lines = saved(exchange.keyed(docs, text, doc_id).mapInArrow(_templates, "doc bigint, mark bigint, line int, template bigint, copy boolean"), "line-templates")
+    names = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
+    others = [c for c in names if c != text]
+    corpus = exchange.keyed(docs, text, doc_id, [packed_row(others)])
+    lines = saved(exchange.keyed(docs, text, doc_id, deal=False).mapInArrow(_templates, "doc bigint, mark bigint, line int, template bigint, copy boolean"), "line-templates")
     each = lines.groupBy("template", "copy", "doc", "mark").agg(F.lit(1).alias("one"))
     common = each.groupBy("template", "copy").agg(F.count("one").alias("n"), F.min(F.struct("doc", "mark")).alias("first"))
     common = common.where(F.col("n") >= F.when(F.col("copy"), min(COPIES, documents)).otherwise(documents))
     gone = lines.join(common, ["template", "copy"]).where(F.struct("doc", "mark") != F.col("first"))
     gone = gone.groupBy("doc", "mark").agg(F.collect_set("line").alias("gone"))
-    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in others]).alias("row")).schema["row"].dataType.simpleString()
     cut = corpus.join(gone.hint("shuffle_hash"), ["doc", "mark"], "left")
-    cut = cut.mapInArrow(_cut, f"doc bigint, mark bigint, n_lines bigint, n_removed bigint, kept_text string, row {row}")
-    return cut.select(*[F.col("kept_text").alias(text) if c == text else F.col(f"row.`{c}`") for c in docs.columns], "n_lines", "n_removed")
+    cut = cut.mapInArrow(_cut, row_schema(corpus, "n_lines bigint, n_removed bigint, kept_text string"))
+    back = dict(zip(others, unpacked_row(others))) | {text: F.col("kept_text").alias(text)}
+    return cut.select(*[back[c] for c in names], "n_lines", "n_removed")

@@ -83,7 +83,7 @@ def mix(
     key: Sequence[str] = ("doc_id", "text"),
     seed: int = 0,
 ) -> DataFrame:
-    """Documents drawn to the target weights, with ``epoch`` (from 0) added.
+    """Documents drawn to the target weights, with ``epoch`` (from 0) added or replaced.
 
     ``levels`` maps each level of the tree, from the root down, to its column;
     ``weights`` gives node weights per level (1 where absent); ``tokens`` is a
@@ -92,7 +92,7 @@ def mix(
     level are a node of their own. Rows that repeat in all of ``key`` are drawn
     together. An empty table gives an empty result.
     """
-    names, n = docs.columns, len(levels)
+    names, n = [c for c in docs.columns if c != "epoch"], len(levels)
     path = [f"_level{i}" for i in range(n)]
     places = {p: _node(c) for p, c in zip(path, levels.values())}
     identity = F.xxhash64(*[F.col(f"`{k}`") for k in key])

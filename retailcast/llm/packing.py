@@ -45,7 +45,7 @@ PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigin
 class WordIds(dict):
     """Token ids, as little-endian bytes, of words after a space; filled as words come up."""
 
-    def __init__(self, vocabulary: dict[str, int]):
+    def __init__(self, vocabulary: dict[str, int], special: dict[str, int]):
         import tiktoken
 
         super().__init__()
@@ -53,10 +53,11 @@ class WordIds(dict):
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in set(plain))}
         ranks = {bytes(byte[c] for c in token): i for token, i in vocabulary.items() if all(c in byte for c in token)}
-        self.encode = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.special = list(special)
+        self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
     def ids(self, text: str) -> bytes:
-        return np.array(self.encode(text), "<u4").tobytes()
+        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
@@ -66,8 +67,8 @@ class WordIds(dict):
 
     def document(self, text: str) -> bytes:
         """Ids of a whole text. A word's ids don't depend on the others, except
-        where a space stands between white space; such texts are encoded whole."""
-        if re.search(r"\s (?:\s|$)", text):
+        where a space stands between white space or before a special token; such texts are encoded whole."""
+        if re.search(r"\s (?:\s|$)", text) or any(s in text for s in self.special):
             return self.ids(text)
         first, *words = text.split(" ")
         return self.ids(first) + b"".join(map(self.__getitem__, words))
@@ -76,8 +77,8 @@ class WordIds(dict):
 @lru_cache(1)
 def _words(tokenizer: str) -> WordIds:
     model = json.loads(tokenizer)
-    ranks = model["model"]["vocab"] | {t["content"]: None for t in model.get("added_tokens", []) if t.get("special")}
-    return WordIds({k: v for k, v in ranks.items() if v is not None})
+    special = {t["content"]: t["id"] for t in model.get("added_tokens", [])}
+    return WordIds({k: v for k, v in model["model"]["vocab"].items() if k not in special}, special)
 
 
 def _tokenize(tokenizer, size: int):
@@ -102,7 +103,8 @@ def pieces(docs: DataFrame, tokenizer_path: str, size: int = SIZE) -> DataFrame:
 
     ``tokenizer_path`` names a byte-level BPE file whose ids follow the order of its
     merges. Documents of more than ``size`` tokens are cut so that only the first
-    piece may be shorter. A null text is empty.
+    piece may be shorter. A text that spells out a special token gets that token's id. A null text is
+    empty; repeated rows are cut and packed like all others.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         tokenizer = docs.sparkSession.sparkContext.broadcast(f.read())

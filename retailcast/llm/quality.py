@@ -35,6 +35,8 @@ BROADCAST_ROWS = 100_000
 
 SYMBOLS = "#*$%&|<>"
 WHITE = " \t\n\x0b\x0c\r"
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_exclaims", "n_dup_lines", "n_repeat_words")
+VERDICTS = ("base_failed", "kept")
 
 
 def _without(text: Column, chars: str) -> Column:
@@ -99,7 +101,8 @@ def _repeated_words(words: Column) -> Column:
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """Adds the counts of every whole text: ``n_words``, ``word_chars`` (code
     points in words), ``n_symbols``, ``n_dup_lines`` (lines with a word that
-    equal an earlier line), ``n_exclaims`` and ``n_repeat_words``. A null text counts as empty.
+    equal an earlier line), ``n_exclaims`` and ``n_repeat_words``. Columns with these names are
+    replaced. A null text counts as empty; repeated rows are measured like all others.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     inner = F.btrim(body, F.lit(WHITE))
@@ -109,7 +112,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         F.array(words), lambda w: F.struct(F.size(w).cast("long").alias("words"), _repeated_words(w).alias("repeated"))
     )[0]
     return docs.withColumn("_counts", counts).select(
-        *[F.col(f"`{c}`") for c in docs.columns],
+        *[F.col(f"`{c}`") for c in docs.columns if c not in MEASURES],
         F.col("_counts.words").alias("n_words"),
         F.length(_without(body, WHITE)).cast("long").alias("word_chars"),
         (F.length(body) - F.length(_without(body, SYMBOLS))).cast("long").alias("n_symbols"),
@@ -162,8 +165,8 @@ def base_failed() -> Column:
 def judge(measured: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
     """Adds ``base_failed`` and ``kept`` to measured documents.
 
-    ``measured`` is read twice (sketches, then verdicts), so pass a saved
-    table. A group without any document that passes the base rules has no
+    ``measured`` is read several times (sketches, then verdicts), so pass a saved
+    table. Columns with the added names are replaced. A group without any document that passes the base rules has no
     cut-offs; all its documents fail the base rules anyway.
     """
     cuts = thresholds(measured, lang, source)
@@ -182,5 +185,5 @@ def judge(measured: DataFrame, lang: str = "lang", source: str = "source") -> Da
         inside = inside & F.coalesce(rates[k].between(F.col(f"low_{k}"), F.col(f"high_{k}")), F.lit(False))
     joined = join_small(keyed, cuts, ["_kl", "_ks"], "left", BROADCAST_ROWS)
     return joined.select(
-        *[F.col(f"`{c}`") for c in measured.columns], base_failed().alias("base_failed"), (~base_failed() & inside).alias("kept")
+        *[F.col(f"`{c}`") for c in measured.columns if c not in VERDICTS], base_failed().alias("base_failed"), (~base_failed() & inside).alias("kept")
     )

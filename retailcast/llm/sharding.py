@@ -1,9 +1,10 @@
 """Shards that all hold the same mixture of sources.
 
-Rows are shuffled by a seeded hash inside each source and ranked there. The
-fractional rank ``(rank - 1/2) / rows of the source`` spreads every source
+Rows are shuffled by a seeded hash inside each source and ranked there, from 0. The
+fractional rank ``(rank + offset) / rows of the source`` spreads every source
 evenly over 0..1, so after sorting all rows by it, any stretch has the
-corpus's proportions; equal cuts make the shards.
+corpus's proportions; equal cuts make the shards. Each source has
+its own offset, from 0 to 1: with a fixed one, all sources of a single row would meet in one shard.
 
 Neither ranking puts a source, or the table, into one task: rows are dealt
 into narrow ranges of the value that orders them, ranked inside their range,
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 
 from retailcast.llm.tables import fraction
 
+#: Offsets of the sources go up by this and start again at 1, which spreads any number of them evenly.
+GOLDEN = 0.6180339887498949
 #: Mean number of rows in one range of the order, which one task sorts at a time.
 RANGE_ROWS = 5_000
 
@@ -61,8 +64,10 @@ def interleave(df: DataFrame, shards: int, source: str = "source", key: Sequence
         F.struct(*order).alias("_key"),
     )
     sizes = keyed.groupBy("_source").agg(F.count(F.lit(1)).alias("_of"))
+    by_hash = fraction(F.lit(seed), F.col("_source"))
+    sizes = ranked(sizes, by_hash, [by_hash, F.col("_source")], ranges).select("_source", "_of", (F.col("_rank") * GOLDEN % 1).alias("_offset"))
     shuffled = ranked(keyed, F.col("_unit"), [F.col("_unit"), F.col("_key")], ranges, "_source").join(sizes, "_source")
-    spread = shuffled.withColumn("_place", (F.col("_rank") + 0.5) / F.col("_of")).drop("_rank", "_of")
+    spread = shuffled.withColumn("_place", (F.col("_rank") + F.col("_offset")) / F.col("_of")).drop("_rank", "_of", "_offset")
     tie = F.xxhash64(F.lit(seed), F.col("_source"))
     placed = ranked(spread, F.col("_place"), [F.col("_place"), tie, F.col("_source"), F.col("_unit"), F.col("_key")], ranges)
     shard = F.floor(F.col("_rank") * shards / F.lit(max(1, total)))

@@ -181,6 +181,12 @@ def test_shards_hold_the_mixture(docs, rows, empty):
     assert sharding.interleave(empty, 4).count() == 0
 
 
+def test_small_sources_are_spread_over_all_shards(spark):
+    rows = spark.range(8000).selectExpr("id as doc_id", "if(id < 4000, 'hot', concat('one', id)) as source")
+    small = sharding.interleave(rows, 16).where("source != 'hot'").groupBy("shard").count().toPandas()
+    assert len(small) == 16 and small["count"].between(200, 300).all()
+
+
 def test_budget_goes_to_siblings_first(spark):
     leaves = [("=a", "=x", 10.0), ("=a", "=y", 1000.0), ("=b", "=x", 1000.0)]
     leaves = spark.createDataFrame(leaves, "_level0 string, _level1 string, supply double")
@@ -217,7 +223,9 @@ def test_packed_ids_equal_the_tokenizers(docs, rows, empty):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     whole = tokenizers.Tokenizer.from_file(path)
-    whole.encode_special_tokens = True
+    special = ["one  <|endoftext|> two", "a<|endoftext|>\n b <|endoftext|>"]
+    rows = [*rows, *[(10_000 + i, t, "en", "hot", 1, "m", "p") for i, t in enumerate(special)]]
+    docs = docs.union(docs.sparkSession.createDataFrame(rows[-2:], SCHEMA))
     want = []
     for i, text, *_ in rows:
         ids = np.array([*whole.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
@@ -261,10 +269,35 @@ def test_language_model_beats_word_frequencies(spark, docs, rows, empty):
     got = language_model.score_texts(spark.createDataFrame(texts, "doc_id bigint, text string")).where("held_out").toPandas()
     assert 100 < len(got) < 200 and (got.score > got.base_score).all()
     assert got.score.sum() > 0.8 * got.base_score.sum()
-    assert language_model.score_texts(docs).count() == len(rows)
     assert language_model.score_texts(empty).count() == 0
 
 
+def test_language_model_counts_and_plain_frequencies(docs, rows):
+    fold = lambda text: [w.translate(bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")) for w in words_of(text)] + [None]
+    held_out = lambda i: zlib.crc32(("" if i is None else str(i)).encode()) % 10 == 0
+    count = Counter(w for i, t, *_ in rows if not held_out(i) for w in fold(t))
+    total, kinds = sum(count.values()), len(count)
+    want = []
+    for i, t, *_ in rows:
+        words = fold(t)
+        base = sum(np.log10((count[w] + 0.1) / (total + 0.1 * (kinds + 1))) for w in words)
+        want.append((-1 if i is None else i, held_out(i), len(words), sum(count[w] > 0 for w in words), total, round(base, 5)))
+    got = [(-1 if r[0] is None else r[0], *r[1:5], round(r[5], 5)) for r in language_model.score_texts(docs).collect()]
+    assert sorted(got) == sorted(want)
+
+
+def test_gradients_are_added_up_by_row():
+    r = np.random.default_rng(0)
+    rows = np.minimum(r.geometric(0.01, (4, 3000)), 500)
+    gradient = r.normal(size=(3000, 32)).astype(np.float32)
+    want = np.zeros((501, 32))
+    for x in rows:
+        np.add.at(want, x, gradient)
+    row, n, total = language_model._sums(rows, gradient)
+    assert (n == np.bincount(rows.ravel())[row]).all() and sorted(row) == sorted(set(rows.ravel()))
+    assert np.allclose(total, want[row], atol=1e-3)
+
+
 @pytest.fixture(scope="module")
 def word_pairs(spark):
     """1500 words, all equally rare, of which every second follows from the one before."""
