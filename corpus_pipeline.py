@@ -3,6 +3,9 @@
 Each stage takes (spark, documents, data folder) and returns the documents it
 keeps, with the same columns; the last returns token pieces with their place in
 a sequence. Between stages the result is written to the shared work folder.
+
+Documents may have more columns than the stages read, of any name: these travel
+in one struct, so they can't clash with those that an operator adds.
 """
 
 from __future__ import annotations
@@ -13,36 +16,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailcast.llm import jobs, line_templates, mixing, ngram_join, packing, quality
-from retailcast.llm.tables import read_table, saved
+from retailcast.llm.tables import packed_row, read_table, saved, unpacked_row
 
 #: Share of the remaining tokens that the mixture takes. No document comes twice.
 MIXTURE_SHARE = 0.8
+#: Columns that the stages read.
+READ = ("doc_id", "text", "lang", "source")
 
 
-def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules.
+def _packed(docs: DataFrame) -> DataFrame:
+    return docs.select(*READ, packed_row([c for c in docs.columns if c not in READ]))
+
 
-    Texts are measured twice, for the cut-offs and for the verdicts, which is cheaper than storing them in between.
-    """
-    return quality.judge(quality.measure(docs)).where("kept").select(docs.columns)
+def _unpacked(kept: DataFrame, docs: DataFrame) -> DataFrame:
+    """``kept``, made from ``_packed(docs)``, with the columns of ``docs``."""
+    others = [c for c in docs.columns if c not in READ]
+    back = dict(zip(others, unpacked_row(others)))
+    return kept.select(*[back.get(c, c) for c in docs.columns])
+
+
+def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that pass the quality rules. Texts are stored with their measures, so they are measured once."""
+    measured = saved(quality.measure(_packed(docs)), "pipeline-measures")
+    return _unpacked(quality.judge(measured).where("kept"), docs)
 
 
 def drop_template_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without boilerplate lines; documents of which nothing is left go."""
-    cut = line_templates.remove_template_lines(docs)
+    cut = line_templates.remove_template_lines(_packed(docs))
     left = cut.where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return _unpacked(left, docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return ngram_join.keep_first(docs)
+    return _unpacked(ngram_join.keep_first(_packed(docs)), docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents drawn to the target weights of domains, languages and sources."""
     levels = {"domain": jobs.domain(), "lang": F.col("lang"), "source": F.col("source")}
-    return mixing.mix(docs, levels, jobs.MIXTURE, jobs.n_tokens(), share=MIXTURE_SHARE, max_epochs=1).select(docs.columns)
+    return _unpacked(mixing.mix(_packed(docs), levels, jobs.MIXTURE, jobs.n_tokens(), share=MIXTURE_SHARE, max_epochs=1), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
