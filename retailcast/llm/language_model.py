@@ -50,7 +50,7 @@ TURN = 1 << 20
 #: Tokens that a task trains on in a turn, per weight row. Each task sends the whole table, so it must have enough to learn.
 SHARE = 32
 #: Tokens per step.
-STEP = 4096
+STEP = 8192
 RATE = 3.0
 #: Rows with more gradients in a step are added up one by one, the others side by side.
 FREQUENT = 64
@@ -58,6 +58,8 @@ FREQUENT = 64
 UNIT = 16 << 20
 #: Bytes of text that are trained on or scored at once; each token takes a few hundred bytes of memory then.
 SLICE = 4 << 20
+#: Logarithms of branches are kept this close to that of their node, so that no power is too large.
+LARGEST = 80
 #: Added to every count, as for the plain frequencies that scores are compared with.
 SMOOTH = 0.1
 #: The word that ends a text.
@@ -69,7 +71,7 @@ SCORED = "doc bigint, held_out boolean, n_tokens bigint, n_known bigint, base_sc
 
 class Model(NamedTuple):
     """``words``: frequent words in order of their hash, with their ``leaf``; ``steps``: per level and
-    leaf, node times ``WIDTH`` plus branch, or -1 below the leaf; ``prior``: log counts of branches per
+    leaf, node times ``WIDTH`` plus branch, or -1 below the leaf; ``prior``: logarithms of the branches' shares per
     node; ``weights``: hashed rows, each with the number of times it was trained in ``seen``."""
 
     words: np.ndarray
@@ -221,9 +223,8 @@ def _softmax(rows: np.ndarray, table: np.ndarray, prior: np.ndarray) -> np.ndarr
     z = table.take(rows[0], axis=0) + prior
     for r in rows[1:]:
         z += table.take(r, axis=0)
-    z -= z.max(1, keepdims=True)
-    np.exp(z, out=z)
-    z /= z.sum(1, keepdims=True)
+    np.exp(np.clip(z, -LARGEST, LARGEST, out=z), out=z)
+    z /= (z @ np.ones(WIDTH, np.float32))[:, None]  # a product adds up short rows faster than sum()
     return z
 
 
@@ -251,8 +252,10 @@ def _sums(rows: np.ndarray, gradient: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def _descend(table: np.ndarray, seen: np.ndarray, rows: np.ndarray, gradient: np.ndarray) -> None:
     """Moves each weight row against its mean gradient, less the more often the row has been seen."""
     row, n, total = _sums(rows, gradient)
-    seen[row] += n
-    table[row] -= (RATE / (seen[row] + 20.0) ** 0.9)[:, None].astype(np.float32) * total
+    times = seen.take(row) + n.astype(np.float32)
+    seen[row] = times
+    total *= (RATE / (times + 20) ** np.float32(0.9)).astype(np.float32)[:, None]
+    table[row] = np.subtract(table.take(row, axis=0), total, out=total)
 
 
 def _train(shared):
@@ -347,7 +350,7 @@ def _start(answers: DataFrame) -> tuple[Model, int, float, np.ndarray]:
     weight = np.broadcast_to(np.concatenate([number, rest]) + SMOOTH, steps.shape)[taken]
     prior = np.bincount(steps[taken], weights=weight, minlength=(steps.max() // WIDTH + 1) * WIDTH).reshape(-1, WIDTH)
     with np.errstate(divide="ignore"):
-        prior = np.maximum(np.log(prior), -1e4).astype(np.float32)
+        prior = np.maximum(np.log(prior) - np.log(prior.sum(1, keepdims=True)), -1e4).astype(np.float32)
     rows = max(ROWS, _growing(sums.sum()))
     leaf = np.argsort(words)
     model = Model(words[leaf], leaf, steps, prior, np.zeros((rows, WIDTH), np.float32), np.zeros(rows, np.float32))
