@@ -11,11 +11,29 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from retailcast.jobs.common import lines
+from retailcast.plans import features
 from retailcast.plans import propensity as P
+from retailcast.schema import CATEGORY_MIX
 
 #: The configured training run.
 TRAIN_RUN = P.SampleConfig(start=dt.date(2017, 10, 1), end=dt.date(2018, 2, 10), lookback=60, lookahead=30)
 
+#: Amounts whose sums and means are declared for every scope.
+DECLARED_AMOUNTS = (
+    "original_retail_price_amt", "shipped_cost_amt", "shipped_sold_amt", "margin", "discount", "markdown",
+)
+#: Category values whose share of a department's lines is declared; the catch-all of the payment codes is not.
+DECLARED_VALUES = {
+    f"{prefix}_{suffix}": (column, values)
+    for prefix, column, groups in CATEGORY_MIX
+    for suffix, values in groups
+    if suffix != "other"
+}
+DECLARED = (
+    *features.declare(DECLARED_AMOUNTS, ("sum", "avg"), features.SCOPES),
+    *[features.Feature(name, "share", "department", of=of) for name, of in DECLARED_VALUES.items()],
+)
+
 
 def reference_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reference dates of the train, eval and production modes."""
@@ -34,7 +52,14 @@ def eligible_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookback_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sums and means of ten measures over each row's lookback window."""
-    return P.feature_rows(lines(spark, data_dir, P.LINE_COLUMNS), TRAIN_RUN, P.lookback_amount_columns())
+    return P.feature_rows(lines(spark, data_dir, P.LINE_COLUMNS), TRAIN_RUN, P.lookback_amount_columns(TRAIN_RUN))
+
+
+def declared_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features of ``DECLARED`` for every sample: amounts and category shares over the lookback
+    window of the customer, of the customer in the department, and of the whole department."""
+    columns = features.line_columns(DECLARED)
+    return features.feature_table(lines(spark, data_dir, columns), TRAIN_RUN, DECLARED)
 
 
 def recency_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +79,7 @@ def age_at_reference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether window lines carry first-order, channel-first and prior dates."""
-    return P.feature_rows(lines(spark, data_dir, P.LINE_COLUMNS), TRAIN_RUN, P.history_flag_columns())
+    return P.feature_rows(lines(spark, data_dir, P.LINE_COLUMNS), TRAIN_RUN, P.history_flag_columns(TRAIN_RUN))
 
 
 def purchase_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +151,36 @@ win AS (
 
 ELIGIBLE_SPINE_SQL = SPINE_SQL + "SELECT customer_id, department_name, ref_date FROM spine"
 
+def _declared_sql() -> str:
+    """One row per sample, with the two customer scopes taken from its window lines and the department's from its own."""
+    suffix = {"": "", "_in_department": " FILTER (WHERE line_department = department_name)"}
+    own = []
+    for m in DECLARED_AMOUNTS:
+        for end, where in suffix.items():
+            total = f"coalesce(CAST(sum(coalesce({m}, 0)){where} AS DOUBLE), 0)"
+            own.append(f"{total} AS sum_past_{m}{end}")
+            own.append(f"coalesce({total} / nullif(count(line_date){where}, 0), 0) AS avg_past_{m}{end}")
+    whole = []
+    for m in DECLARED_AMOUNTS:
+        whole.append(f"CAST(sum(coalesce({m}, 0)) AS DOUBLE) AS sum_past_{m}_of_department")
+        whole.append(f"CAST(sum(coalesce({m}, 0)) AS DOUBLE) / count(*) AS avg_past_{m}_of_department")
+    for name, (column, values) in DECLARED_VALUES.items():
+        listed = ", ".join(f"'{v}'" for v in values)
+        whole.append(f"CAST(count(*) FILTER (WHERE {column} IN ({listed})) AS DOUBLE) / count(*) AS department_pct_{name}")
+    names = ", ".join(f"coalesce({f.name}, 0) AS {f.name}" for f in DECLARED)
+    return SPINE_SQL + f""",
+own AS (SELECT customer_id, department_name, ref_date, {", ".join(own)} FROM win GROUP BY ALL),
+whole AS (
+  SELECT l.department_name, r.ref_date, {", ".join(whole)}
+  FROM refs r JOIN rng l ON l.order_date > r.ref_date - 60 AND l.order_date < r.ref_date
+  GROUP BY ALL
+)
+SELECT customer_id, department_name, ref_date, {names}
+FROM own LEFT JOIN whole USING (department_name, ref_date)"""
+
+
+DECLARED_FEATURES_SQL = _declared_sql()
+
 _MEASURES = (
     "original_retail_price_amt", "shipped_cost_amt", "shipped_sold_amt", "shipped_qty", "returned_cost_amt",
     "returned_sold_amt", "returned_qty", "ordered_cost_amt", "ordered_sold_amt", "ordered_qty",

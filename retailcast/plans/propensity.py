@@ -51,7 +51,9 @@ class SampleConfig:
     from the data. Customers count if they bought since the range began or,
     with ``active_days``, in that many days up to the reference date, both
     ends included. ``missing_days`` stands for recency and cadence where the
-    window has none; by default it is the range's length.
+    window has none; by default it is the range's length. ``measures`` are the
+    amounts whose sums and means are features, and ``history_dates`` the dates
+    whose presence is one: one more entry adds its four (two) columns.
     """
 
     start: dt.date
@@ -63,6 +65,8 @@ class SampleConfig:
     ref_date: dt.date | None = None
     active_days: int | None = None
     missing_days: int | None = None
+    measures: tuple[str, ...] = LOOKBACK_MEASURES
+    history_dates: tuple[str, ...] = HISTORY_DATES
 
     @property
     def default_days(self) -> int:
@@ -70,10 +74,9 @@ class SampleConfig:
         return (self.end - self.start).days if self.missing_days is None else self.missing_days
 
 
-#: Columns of the order lines that this module reads.
-LINE_COLUMNS = (
-    "customer_id", "order_date", "department_name", "is_emailable", "birth_date", *LOOKBACK_MEASURES, *HISTORY_DATES,
-)
+#: Columns of the order lines that every run reads, and those of a run with the default measures and dates.
+KEY_COLUMNS = ("customer_id", "order_date", "department_name", "is_emailable", "birth_date")
+LINE_COLUMNS = (*KEY_COLUMNS, *LOOKBACK_MEASURES, *HISTORY_DATES)
 
 
 class NoReferenceDates(ValueError):
@@ -188,9 +191,9 @@ def customer_days(lines: DataFrame, cfg: SampleConfig, lo: dt.date, hi: dt.date,
     dept = F.col("department_name")
     aggs: list[Column] = [
         F.count(F.lit(1)).alias("n"),
-        *[F.sum(nz(m)).alias(f"s_{m}") for m in LOOKBACK_MEASURES],
+        *[F.sum(nz(m)).alias(f"s_{m}") for m in cfg.measures],
         F.min("birth_date").alias("min_birth"),
-        *[F.max(F.col(c).isNotNull().cast("int")).alias(f"h_{c}") for c in HISTORY_DATES],
+        *[F.max(F.col(c).isNotNull().cast("int")).alias(f"h_{c}") for c in cfg.history_dates],
         F.max(
             (
                 F.col("is_emailable")
@@ -204,12 +207,12 @@ def customer_days(lines: DataFrame, cfg: SampleConfig, lo: dt.date, hi: dt.date,
         k = _slug(d)
         is_d = dept == d
         aggs.append(F.count_if(is_d).alias(f"n__{k}"))
-        aggs.extend(F.sum(F.when(is_d, nz(m))).alias(f"s_{m}__{k}") for m in LOOKBACK_MEASURES)
-        aggs.extend(F.max(F.when(is_d, F.col(c).isNotNull().cast("int"))).alias(f"h_{c}__{k}") for c in HISTORY_DATES)
+        aggs.extend(F.sum(F.when(is_d, nz(m))).alias(f"s_{m}__{k}") for m in cfg.measures)
+        aggs.extend(F.max(F.when(is_d, F.col(c).isNotNull().cast("int"))).alias(f"h_{c}__{k}") for c in cfg.history_dates)
     return src.groupBy("customer_id", "order_date").agg(*aggs)
 
 
-def _scope_aggregates(back: Column, ahead: Column, with_dates: bool) -> list[Column]:
+def _scope_aggregates(cfg: SampleConfig, back: Column, ahead: Column, with_dates: bool) -> list[Column]:
     """Window aggregates of one scope row: lookback sums, latest, first and
     number of active days, history flags, optionally the sorted dates, and
     the label (bought in the scope on or after the reference date)."""
@@ -217,11 +220,11 @@ def _scope_aggregates(back: Column, ahead: Column, with_dates: bool) -> list[Col
     has = n > 0
     out = [
         F.sum(F.when(back, n)).alias("n"),
-        *[F.sum(F.when(back, F.col(f"s_{m}"))).alias(f"s_{m}") for m in LOOKBACK_MEASURES],
+        *[F.sum(F.when(back, F.col(f"s_{m}"))).alias(f"s_{m}") for m in cfg.measures],
         F.max(F.when(back & has, F.col("order_date"))).alias("last"),
         F.min(F.when(back & has, F.col("order_date"))).alias("first"),
         F.count(F.when(back & has, F.lit(1))).alias("days"),
-        *[F.max(F.when(back, F.col(f"h_{c}"))).alias(f"h_{c}") for c in HISTORY_DATES],
+        *[F.max(F.when(back, F.col(f"h_{c}"))).alias(f"h_{c}") for c in cfg.history_dates],
     ]
     if with_dates:
         out.append(F.array_sort(F.collect_list(F.when(back & has, F.col("order_date")))).alias("dates"))
@@ -233,7 +236,9 @@ def _scope_aggregates(back: Column, ahead: Column, with_dates: bool) -> list[Col
 #: target department.
 ALL = ""
 
-_PARTIALS = ["n"] + [f"s_{m}" for m in LOOKBACK_MEASURES] + [f"h_{c}" for c in HISTORY_DATES]
+
+def _partial_names(cfg: SampleConfig) -> list[str]:
+    return ["n", *[f"s_{m}" for m in cfg.measures], *[f"h_{c}" for c in cfg.history_dates]]
 
 
 def window_aggregates(lines: DataFrame, cfg: SampleConfig, with_dates: bool = False) -> DataFrame:
@@ -253,11 +258,12 @@ def window_aggregates(lines: DataFrame, cfg: SampleConfig, with_dates: bool = Fa
     first_date = ext[0] if cfg.active_days is None else lo - dt.timedelta(days=cfg.active_days)
     days = customer_days(lines, cfg, lo, hi, first_date).repartition("customer_id")
 
-    scopes = [F.struct(F.lit(ALL).alias("scope"), *[F.col(p).alias(p) for p in _PARTIALS])]
+    partials = _partial_names(cfg)
+    scopes = [F.struct(F.lit(ALL).alias("scope"), *[F.col(p).alias(p) for p in partials])]
     for dep in cfg.departments:
         k = _slug(dep)
         scopes.append(F.when(F.col(f"n__{k}") > 0, F.struct(
-            F.lit(dep).alias("scope"), *[F.col(f"{p}__{k}").alias(p) for p in _PARTIALS])))
+            F.lit(dep).alias("scope"), *[F.col(f"{p}__{k}").alias(p) for p in partials])))
     scoped = days.filter(F.col("in_span") == 1).select(
         "customer_id", "order_date", "min_birth",
         F.explode(F.filter(F.array(*scopes), lambda x: x.isNotNull())).alias("_s"),
@@ -285,17 +291,17 @@ def window_aggregates(lines: DataFrame, cfg: SampleConfig, with_dates: bool = Fa
     back = F.col("order_date") < F.col("ref_date")
     ahead = F.col("order_date") >= F.col("ref_date")
     aggs = [F.max("_spine").alias("_spine"), F.min(F.when(back, F.col("min_birth"))).alias("min_birth")]
-    aggs += _scope_aggregates(back, ahead, with_dates)
+    aggs += _scope_aggregates(cfg, back, ahead, with_dates)
     grouped = stacked.groupBy("customer_id", "ref_date", "scope").agg(*aggs)
     return grouped.filter(F.col("_spine") == 1).drop("_spine")
 
 
-def _dept_fields(with_dates: bool) -> list[str]:
+def _dept_fields(cfg: SampleConfig, with_dates: bool) -> list[str]:
     return (
         ["n"]
-        + [f"s_{m}" for m in LOOKBACK_MEASURES]
+        + [f"s_{m}" for m in cfg.measures]
         + ["last", "first", "days"]
-        + [f"h_{c}" for c in HISTORY_DATES]
+        + [f"h_{c}" for c in cfg.history_dates]
         + (["dates"] if with_dates else [])
         + ["label"]
     )
@@ -312,7 +318,7 @@ def spine_window_rows(lines: DataFrame, cfg: SampleConfig, with_dates: bool = Fa
     only when ``with_dates`` asks for them.
     """
     agg = window_aggregates(lines, cfg, with_dates)
-    fields = _dept_fields(with_dates)
+    fields = _dept_fields(cfg, with_dates)
     overall = [f for f in fields if f != "label"]
     w = Window.partitionBy("customer_id", "ref_date")
     whole = F.first(
@@ -339,11 +345,11 @@ def _dbl(c: Column) -> Column:
     return c.cast("double")
 
 
-def lookback_amount_columns() -> list[Column]:
+def lookback_amount_columns(cfg: SampleConfig) -> list[Column]:
     """Sum and mean of each measure, overall and in the department; 0 without lines."""
     n_all = F.coalesce(F.col("all_n"), F.lit(0)).cast("double")
     out = []
-    for m in LOOKBACK_MEASURES:
+    for m in cfg.measures:
         s_all = F.coalesce(_dbl(F.col(f"all_s_{m}")), F.lit(0.0))
         s_dep = F.coalesce(_dbl(F.col(f"dep_s_{m}")), F.lit(0.0))
         out += [
@@ -381,10 +387,10 @@ def age_columns() -> list[Column]:
     return [F.coalesce(F.datediff("ref_date", "all_min_birth") / 365.0, F.lit(0.0)).alias("user_age")]
 
 
-def history_flag_columns() -> list[Column]:
+def history_flag_columns(cfg: SampleConfig) -> list[Column]:
     """Whether any window line carries each history date, both scopes."""
     out = []
-    for c in HISTORY_DATES:
+    for c in cfg.history_dates:
         out += [
             F.coalesce(F.col(f"all_h_{c}"), F.lit(0)).cast("int").alias(f"has_{c}"),
             F.coalesce(F.col(f"dep_h_{c}"), F.lit(0)).cast("int").alias(f"has_{c}_in_department"),
@@ -482,11 +488,11 @@ def department_daily_mix(lines: DataFrame, cfg: SampleConfig) -> DataFrame:
 def feature_columns(cfg: SampleConfig) -> list[Column]:
     """The window features of a sample, without the department mix."""
     return (
-        lookback_amount_columns()
+        lookback_amount_columns(cfg)
         + recency_columns(cfg)
         + frequency_columns()
         + age_columns()
-        + history_flag_columns()
+        + history_flag_columns(cfg)
         + cadence_columns(cfg)
     )
 
