@@ -95,7 +95,7 @@ def send(docs, marks, owner, keys, places, buckets: int, earliest_stays: bool) -
         settled[order[ends[:-1][np.diff(ends) > 1]]] = True
     if settled.any():
         at = np.flatnonzero(settled)
-        bucket = _home(docs[owner[at]], buckets)
+        bucket = home(docs[owner[at]], buckets)
         by = np.argsort(bucket, kind="stable")
         yield pack(bucket[by], docs, marks, owner[at][by], None, places[at][by])
     at = np.flatnonzero(first)
@@ -111,7 +111,7 @@ def unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return docs, marks, flat["keys"].view(np.uint64), flat["places"]
 
 
-def _home(docs: np.ndarray, buckets: int) -> np.ndarray:
+def home(docs: np.ndarray, buckets: int) -> np.ndarray:
     return (docs.astype(np.uint64) % np.uint64(buckets)).astype(np.int32)
 
 
@@ -119,7 +119,7 @@ def answers(docs, marks, places, buckets: int) -> pa.Table:
     """Packs verdicts by the bucket of their documents."""
     if not len(docs):
         return pa.table({c: pa.array([], t) for c, t in zip(("bucket", "docs", "marks", "counts", "keys", "places"), ANSWER)})
-    bucket = _home(docs, buckets)
+    bucket = home(docs, buckets)
     order = np.lexsort((places, marks, docs, bucket))
     docs, marks, places, bucket = docs[order], marks[order], places[order], bucket[order]
     owner = np.zeros(len(docs), np.int64)
@@ -128,6 +128,11 @@ def answers(docs, marks, places, buckets: int) -> pa.Table:
     return pa.Table.from_batches([pack(bucket, docs[first], marks[first], owner, None, places)])
 
 
+def with_known(known: pa.Table, found: pa.Table) -> pa.Table:
+    """Verdicts of a bucket together with those that slices had reached by themselves."""
+    return pa.concat_tables([known.cast(pa.schema(list(zip(known.column_names, ANSWER)))), found])
+
+
 def _decide(buckets: int, earliest_stays: bool) -> Callable[[pa.Table], pa.Table]:
     def decide(table: pa.Table) -> pa.Table:
         known = table.filter(table["keys"].is_null())
@@ -138,7 +143,7 @@ def _decide(buckets: int, earliest_stays: bool) -> Callable[[pa.Table], pa.Table
         if earliest_stays:
             again[ends[:-1]] = False
         at = order[again]
-        return pa.concat_tables([known.cast(pa.schema(list(zip(known.column_names, ANSWER)))), answers(docs[at], marks[at], places[at], buckets)])
+        return with_known(known, answers(docs[at], marks[at], places[at], buckets))
 
     return decide
 
@@ -160,7 +165,12 @@ def repeated(packed: DataFrame, buckets: int, earliest_stays: bool) -> DataFrame
     With ``earliest_stays``, the first place of each key, by document and
     place, is left out.
     """
-    found = packed.groupBy("bucket").applyInArrow(_decide(buckets, earliest_stays), PACKED)
+    return decided(packed, _decide(buckets, earliest_stays))
+
+
+def decided(packed: DataFrame, decide: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Lets ``decide`` answer for each bucket, and gathers the places of each document."""
+    found = packed.groupBy("bucket").applyInArrow(decide, PACKED)
     return found.groupBy("bucket").applyInArrow(_per_document, FOUND)
 
 

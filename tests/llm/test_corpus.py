@@ -139,6 +139,45 @@ def test_template_lines(spark, docs, rows, empty):
     assert line_templates.remove_template_lines(empty).count() == 0
 
 
+def brute_templates(line: str) -> list:
+    """Every template of a line as plain tuples; the first of a long line is the line itself."""
+    words = line.split()
+    n, fields = len(words), [None if re.search("[0-9]", w) else w for w in words]
+    if not n:
+        return []
+    if n < 8:
+        return [(10, n, -1, tuple(fields)), *[(10, n, k, tuple(fields[:k] + fields[k + 1 :])) for k in range(1, n) if n > 2]]
+    stretch = [4 if i < 3 else (i - 3) * 4 // (n - 3) for i in range(n)]
+    return [(2, tuple(words)), *[(10, n, k, tuple(w for w, s in zip(fields, stretch) if s != k)) for k in range(5)]]
+
+
+@pytest.mark.parametrize("slice_bytes", [8 << 20, 300])
+def test_template_lines_by_brute_force(spark, slice_bytes, monkeypatch):
+    r = random.Random(9)
+    notices = ["Posted by {} in News", "Page {} of 20", "Read the terms of use of this made up press before {} today", "All rights reserved"]
+    line = lambda: r.choice([*notices, " ".join(r.choice("abcd") for _ in range(r.randint(1, 12))), ""]).format(r.choice(["Ann", "Bo", "17", "Cy"]))
+    rows = [(i // 2 if i % 30 == 0 else i, "\n".join(line() for _ in range(r.randint(1, 9)))) for i in range(240)]
+    rows += [rows[5], rows[5], (None, rows[8][1])]
+    numbered = distinct(rows)
+    where: dict = {}
+    for doc in numbered:
+        for x in doc[1].split("\n"):
+            for key in brute_templates(x):
+                where.setdefault(key, set()).add(doc)
+    # of different texts under one id, any may come first, so their lines aren't compared
+    twice = {i for i, n in Counter(i for i, _ in numbered).items() if n > 1}
+    first = {k: min(i for i, _ in docs) for k, docs in where.items()}
+    stays = lambda doc, x: not any(len(where[k]) >= k[0] and first[k] != doc[0] for k in brute_templates(x))
+    want = {doc: "\n".join(x for x in doc[1].split("\n") if stays(doc, x)) for doc in numbered if doc[0] not in twice}
+    send = line_templates.slices
+    monkeypatch.setattr(line_templates, "slices", lambda batches: send(batches, limit=slice_bytes))
+    df = spark.createDataFrame([(*x, x[1]) for x in rows], "doc_id bigint, text string, before string").repartition(3)
+    got = line_templates.remove_template_lines(df).collect()
+    assert len(got) == len(rows)
+    got = {(-(1 << 63) if x.doc_id is None else x.doc_id, x.before): x.text for x in got}
+    assert {k: v for k, v in got.items() if k[0] not in twice} == want
+
+
 def test_long_lines_go_from_the_second_document_on(spark):
     line = "one long line that two quite different texts share word for word"
     docs = spark.createDataFrame([(1, f"first\n{line}"), (2, f"second\n{line}\nshort line"), (3, "third\nshort line")], "doc_id bigint, text string")

@@ -42,7 +42,7 @@ def brute(rows, parts, entries, rounds):
 
 
 @pytest.mark.parametrize("spread", [0.01, 0.2, 4.0])
-def test_same_as_plain_search(spark, spread, monkeypatch):
+def test_same_as_plain_search(spark, spread):
     r = np.random.default_rng(3)
     centres = r.normal(size=(12, 8))
     vectors = [[float(x) for x in np.float32(centres[r.integers(12)] + spread * r.normal(size=8))] for _ in range(900)]
@@ -50,7 +50,6 @@ def test_same_as_plain_search(spark, spread, monkeypatch):
     rows += [(900, vectors[4], None, None, None), rows[7], rows[7], (None, vectors[9], 1, "c", 1)]
     rows += [(i, [round(x) * 0.5 for x in vectors[i]], 1, "c", 1) for i in range(1, 60)]  # ties
     odd = [(-1, None, 1, "", 1), (-2, [], 1, "", 1), (-3, [1.0] * 7 + [None], 1, "", 1), (-4, [1.0] * 7 + [math.nan], 1, "", 1), (-5, [math.inf] * 8, 1, "", 1)]
-    monkeypatch.setattr(vector_codes, "DISTANCES", 20_000)
     df = spark.createDataFrame(rows + odd, SCHEMA).repartition(3)
     got, books = vector_codes.compress(df, parts=4, entries=20)
     assert got.columns == ["vec_id", "label", "id", "codes", "error"]
@@ -60,6 +59,18 @@ def test_same_as_plain_search(spark, spread, monkeypatch):
     assert sorted(((x.vec_id, x.codes, x.error) for x in got.collect()), key=key) == sorted(want, key=key)
 
 
+def test_short_lists_lose_no_nearest_entry(monkeypatch):
+    monkeypatch.setattr(vector_codes, "DISTANCES", 20_000)
+    r = np.random.default_rng(5)
+    points, book = r.integers(-40, 40, (1000, 3)), r.integers(-40, 40, (30, 3))
+    points = points[np.argsort(vector_codes.hilbert_keys(points))]
+    starts = np.arange(0, 1000, vector_codes.BLOCK)
+    low, high = np.minimum.reduceat(points, starts), np.maximum.reduceat(points, starts)
+    entry, whole = vector_codes.nearest_entries(points, low, high, book)
+    assert (entry == ((points[:, None] - book) ** 2).sum(2).argmin(1)).all()
+    assert all(len(set(entry[a : a + vector_codes.BLOCK])) == 1 for a, one in zip(starts, whole) if one >= 0)
+
+
 def test_few_or_no_vectors(spark):
     one = spark.createDataFrame([(5, [0.5, -0.5, 0.25, 0.001], 1, "c", 1)], SCHEMA)
     got, books = vector_codes.compress(one, parts=2)
