@@ -2,16 +2,12 @@
 
 from retailcast.functions.columns import (
     blank_to_zero,
-    bucket_other,
     customer_number,
     date_slice,
-    is_present,
     normalized_name,
     nz,
-    one_hot,
     pad_id,
     pair_key,
-    parse_date,
     parse_iso_date,
     safe_name,
     seeded_uniform,
@@ -21,16 +17,12 @@ from retailcast.functions.columns import (
 
 __all__ = [
     "blank_to_zero",
-    "bucket_other",
     "customer_number",
     "date_slice",
-    "is_present",
     "normalized_name",
     "nz",
-    "one_hot",
     "pad_id",
     "pair_key",
-    "parse_date",
     "parse_iso_date",
     "safe_name",
     "seeded_uniform",

@@ -7,7 +7,6 @@ stay inside whole-stage code generation.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,50 +33,18 @@ def parse_iso_date(col: str | Column) -> Column:
     return F.when(c.rlike(r"^[0-9]{1,4}-[0-9]{1,2}-[0-9]{1,2}$"), F.try_to_date(c, "y-M-d"))
 
 
-def parse_date(col: str | Column) -> Column:
-    """ISO dates with or without zero padding, or month/day/year text."""
-    c = F.col(col) if isinstance(col, str) else col
-    iso = F.when(
-        c.rlike(r"^\s*[0-9]{1,4}-[0-9]{1,2}-[0-9]{1,2}\s*$"),
-        F.try_to_date(F.trim(c), "y-M-d"),
-    )
-    us = F.when(
-        c.rlike(r"^\s*[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\s*$"),
-        F.try_to_date(F.trim(c), "M/d/y"),
-    )
-    return F.coalesce(iso, us)
-
-
 def blank_to_zero(col: str | Column, dtype: str) -> Column:
     """``''`` becomes 0, other text is cast to ``dtype``; NULL stays NULL."""
     c = F.col(col) if isinstance(col, str) else col
     return F.when(F.trim(c) == "", F.lit(0).cast(dtype)).otherwise(F.trim(c).try_cast(dtype))
 
 
-def is_present(col: str | Column) -> Column:
-    """Neither NULL nor blank text."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c.isNotNull() & (c.cast("string") != "")
-
-
 def nz(col: str | Column) -> Column:
     """NULL counts as 0."""
     c = F.col(col) if isinstance(col, str) else col
     return F.coalesce(c, F.lit(0))
 
 
-def bucket_other(col: str | Column, keep: Sequence[str], label: str = "other") -> Column:
-    """Values outside ``keep`` become ``label``; NULL stays NULL."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.isNull(), F.lit(None).cast("string")).when(c.isin(list(keep)), c).otherwise(F.lit(label))
-
-
-def one_hot(col: str | Column, values: Iterable[str]) -> list[Column]:
-    """A 0/1 column per value; NULL gives zeros everywhere."""
-    c = F.col(col) if isinstance(col, str) else col
-    return [F.coalesce(c.eqNullSafe(v), F.lit(False)).cast("int") for v in values]
-
-
 def safe_name(value: str) -> str:
     """Lower case, every run of non-alphanumerics as one ``_``."""
     return re.sub(r"[^0-9a-z]+", "_", value.lower()).strip("_")

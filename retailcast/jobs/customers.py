@@ -30,8 +30,9 @@ def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_lines(spark, data_dir)
     path = run_dir(spark, "clean_order_lines")
     write_clean_table(clean_lines(raw), path)
-    log.info("clean order lines: %s", clean_report(raw).first().asDict())
-    return spark.read.parquet(path).select(*HEAD_COLUMNS)
+    clean = spark.read.parquet(path)
+    log.info("clean order lines: %s", clean_report(raw, clean).first().asDict())
+    return clean.select(*HEAD_COLUMNS)
 
 
 #: Customers drawn by ``sample_customers``, and the seed of the draw.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from retailcast.functions.columns import pad_id
 from retailcast.jobs import ingest, panels
-from retailcast.jobs.common import lines
+from retailcast.jobs.common import bucketed_lines, lines
 from retailcast.plans import campaign as C
 from retailcast.plans import models as M
 from retailcast.plans import propensity as PP
@@ -26,6 +26,7 @@ from retailcast.plans import sampling as S
 from retailcast.plans.profiling import feature_drift as feature_shift
 from retailcast.session import checkpoint_root, run_dir
 from retailcast.sources.samples import SAMPLE_FEATURES
+from retailcast.sources.scores import write_scores
 
 log = logging.getLogger(__name__)
 
@@ -139,7 +140,7 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("outcome").alias("true_class"),
     ).checkpoint(eager=True)
     target = run_dir(spark, "evaluation_list")
-    C.best_rows(scored).select(pad_id("customer_id"), "department_name", "p_buy").write.csv(target, header=False)
+    write_scores(C.best_rows(scored).withColumn("customer_id", pad_id("customer_id")), target)
     log.info("evaluation list written to %s", target)
     return C.ranked_quality(scored)
 
@@ -152,7 +153,7 @@ def backtest_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     figures are NULL where the history holds only one class.
     """
     checkpoint_root(spark)
-    order_lines = lines(spark, data_dir, PP.LINE_COLUMNS).checkpoint(eager=True)
+    order_lines = bucketed_lines(spark, data_dir, PP.LINE_COLUMNS)
 
     def replay(date: dt.date) -> tuple:
         history = PP.SampleConfig(start=date - dt.timedelta(days=BACKTEST_DAYS), end=date - dt.timedelta(days=1))
@@ -196,7 +197,7 @@ def score_samples(spark: SparkSession, data_dir: str) -> DataFrame:
         F.greatest(F.col("p_buy"), 1 - F.col("p_buy")).alias("confidence"),
     )
     target = run_dir(spark, "scores")
-    out.select("customer_id", "department_name", F.col("p_buy").alias("score")).write.csv(target, header=False)
+    write_scores(out, target)
     log.info("score files written to %s", target)
     return out
 

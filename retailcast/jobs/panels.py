@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailcast.jobs.common import lines
+from retailcast.jobs.common import bucketed_lines, lines, order_dates
 from retailcast.jobs.customers import LINES_CTE
 from retailcast.plans import panels as P
 from retailcast.plans import sampling as S
@@ -50,26 +50,30 @@ def rolling_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.rolling_category_mix(P.windowed(lines(spark, data_dir, P.LINE_COLUMNS), ROLLING))
 
 
-def baseline_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.baseline_dataset(lines(spark, data_dir, P.LINE_COLUMNS), ROLLING)
+def baseline_rows(spark: SparkSession, data_dir: str, ls: DataFrame | None = None) -> DataFrame:
+    """The rows of the baseline dataset, from the clean lines ``ls`` if they are at hand."""
+    refs = order_dates(spark, data_dir, ROLLING.start, ROLLING.end)
+    return P.baseline_dataset(lines(spark, data_dir, P.LINE_COLUMNS) if ls is None else ls, refs, ROLLING)
+
+
+def _saved_baseline(spark: SparkSession, data_dir: str, ls: DataFrame | None = None) -> DataFrame:
+    path = run_dir(spark, "baseline_dataset")
+    baseline_rows(spark, data_dir, ls).sortWithinPartitions("customer_id", "ref_date").write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def baseline_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds the baseline dataset, saves it as a Parquet table clustered by
     customer in a new run folder, and returns the saved table."""
-    path = run_dir(spark, "baseline_dataset")
-    baseline_rows(spark, data_dir).repartition("customer_id").sortWithinPartitions(
-        "customer_id", "ref_date"
-    ).write.parquet(path)
-    return spark.read.parquet(path)
+    return _saved_baseline(spark, data_dir)
 
 
 def impute_training_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline rows with their customer split side, and missing deviations
     and variances filled with the training side's means."""
-    ls = lines(spark, data_dir, P.LINE_COLUMNS)
+    ls = bucketed_lines(spark, data_dir, P.LINE_COLUMNS)
     sides = S.split_by_customer(ls, "customer_id", TRAIN_TENTHS)
-    rows = baseline_dataset(spark, data_dir).join(sides, "customer_id", "left")
+    rows = _saved_baseline(spark, data_dir, ls).join(sides, "customer_id", "left")
     train = rows.filter(F.col("side") == "train")
     # Four means reach the driver and are inlined.
     means = train.agg(*[F.avg(c).alias(c) for c in IMPUTED]).first().asDict()

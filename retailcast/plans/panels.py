@@ -29,7 +29,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailcast.functions.columns import var_samp_exact
@@ -103,8 +103,13 @@ def reference_dates(used: DataFrame) -> DataFrame:
     return used.select(F.col("order_date").alias("ref_date")).distinct()
 
 
-def daily_partials(used: DataFrame, cfg: RollingConfig) -> DataFrame:
-    """One row per (customer, order date) with every partial the panels need."""
+def window_sums() -> list[str]:
+    """The daily partials over all lines and over those of target departments."""
+    return ["n", *[f"{k}_{m}" for m, _ in MEASURES for k in "sq"], "t_n", *[f"c_{name}" for name, _, _ in category_columns()]]
+
+
+def daily_partials(used: DataFrame, cfg: RollingConfig, *more: Column) -> DataFrame:
+    """One row per (customer, order date) with every partial the panels need, and ``more`` aggregates."""
     b = bucket(cfg)
     target = F.col("department_name").isin(list(cfg.departments))
     cats = []
@@ -115,10 +120,11 @@ def daily_partials(used: DataFrame, cfg: RollingConfig) -> DataFrame:
         *[p for s in buckets(cfg) for p in _partials(f"b_{s}_", b == s)],
         F.count_if(target).alias("t_n"),
         *cats,
+        *more,
     )
 
 
-def _explode_to_refs(days: DataFrame, refs: DataFrame, offsets: tuple[int, int]) -> DataFrame:
+def _explode_to_refs(days: DataFrame, refs: DataFrame, offsets: tuple[int | Column, int]) -> DataFrame:
     """Each row once per reference date ``order_date + k``, k in ``offsets``
     (inclusive), kept only where that date is a reference date."""
     lo, hi = offsets
@@ -224,42 +230,46 @@ def bought_before_flags(win: DataFrame, used: DataFrame, cfg: RollingConfig) ->
     )
 
 
-def forward_label(lines: DataFrame, refs: DataFrame, cfg: RollingConfig) -> DataFrame:
-    """(customer, ref) pairs where the customer buys in the label department
-    in ``[ref, ref + days)``, over all lines."""
-    buys = (
-        lines.filter(F.col("department_name") == cfg.label_department)
-        .select("customer_id", "order_date")
-        .distinct()
-    )
-    return _explode_to_refs(buys, refs, (-(cfg.days - 1), 0)).select("customer_id", "ref_date").distinct()
-
-
-def baseline_dataset(lines: DataFrame, cfg: RollingConfig) -> DataFrame:
+def baseline_dataset(lines: DataFrame, refs: DataFrame, cfg: RollingConfig) -> DataFrame:
     """Spend statistics, prior-purchase flags and category mix per
     (customer, ref) that has both window lines and target-department window
-    lines, with date parts and the forward label of ``label_department``."""
-    used = used_lines(lines, cfg)
-    win = windowed(lines, cfg).filter((F.col("n") > 0) & (F.col("t_n") > 0))
-    spend = win.select("customer_id", "ref_date", "last_order_date", *_stats(""),
-                       *category_mix("t_n", False))
-    flags = bought_before_flags(win, used, cfg)
-    label = forward_label(lines, reference_dates(used), cfg).withColumn("_y", F.lit(1))
-    slug = department_slug(cfg.label_department)
-    joined = spend.join(flags, ["customer_id", "ref_date"]).join(label, ["customer_id", "ref_date"], "left")
-    names = [n for n, _, _ in category_columns()]
-    return joined.select(
+    lines, with date parts and whether the customer buys in
+    ``label_department`` in ``[ref, ref + days)``.
+
+    Everything comes from one pass over the lines. Customer days are exploded into the
+    reference dates they are in the window of and, where something was bought in the
+    label department, into those whose label they decide. First purchases are
+    attached to the days beforehand; that partitions the days by customer, so
+    the last aggregate needs no further shuffle.
+    """
+    used = lines.filter(F.col("order_date").between(F.lit(cfg.start), F.lit(cfg.end + dt.timedelta(days=cfg.days - 1))))
+    days = daily_partials(used, cfg, F.count_if(F.col("department_name") == cfg.label_department).alias("label_n"))
+    sums = window_sums()
+    customer = Window.partitionBy("customer_id")
+    observed = F.col("order_date") <= F.lit(cfg.end)
+    firsts = {f"first_{s}": F.min(F.when(observed & (F.col(f"b_{s}_n") > 0), F.col("order_date"))).over(customer) for s in buckets(cfg)}
+    days = days.select("customer_id", "order_date", "label_n", *sums, *[c.alias(k) for k, c in firsts.items()])
+    earliest = F.when(F.col("label_n") > 0, 1 - cfg.days).otherwise(1)
+    rows = _explode_to_refs(days, refs, (earliest, cfg.days - 1))
+    back = F.col("order_date") < F.col("ref_date")
+    win = rows.groupBy("customer_id", "ref_date").agg(
+        F.max(F.when(back, F.col("order_date"))).alias("last_order_date"),
+        F.max(F.when(~back, 1).otherwise(0)).alias("label"),
+        *[F.sum(F.when(back, F.col(c))).alias(c) for c in sums],
+        *[F.min(c).alias(c) for c in firsts],
+    )
+    before = [F.coalesce(F.col(f"first_{s}") < F.col("ref_date"), F.lit(False)).cast("int").alias(f"bought_before_{s}") for s in buckets(cfg)]
+    return win.filter((F.col("n") > 0) & (F.col("t_n") > 0)).select(
         "customer_id",
         "ref_date",
         F.year("ref_date").alias("year"),
         F.month("ref_date").alias("month"),
         F.dayofmonth("ref_date").alias("day"),
         "last_order_date",
-        *spend_stat_columns(),
-        *[f"bought_before_{s}" for s in buckets(cfg)],
-        *[f"has_{n}" for n in names],
-        *[f"pct_{n}" for n in names],
-        F.coalesce(F.col("_y"), F.lit(0)).alias(f"outcome_{slug}"),
+        *_stats(""),
+        *before,
+        *category_mix("t_n", False),
+        F.col("label").alias(f"outcome_{department_slug(cfg.label_department)}"),
     )
 
 

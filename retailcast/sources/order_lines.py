@@ -46,13 +46,17 @@ def clean_columns() -> list[str]:
     return list(HEAD_COLUMNS) + rest
 
 
-def _fingerprint() -> list[Column]:
+def fingerprint() -> list[Column]:
     """128 bits that tell raw rows apart. Spark's hashes skip NULLs, so where they stand is hashed too."""
     nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in RAW_COLUMNS])
     return [F.xxhash64(F.lit(seed), nulls, *RAW_COLUMNS).alias(f"_row{seed}") for seed in (0, 1)]
 
 
-def clean_lines(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+#: What stored lines are bucketed by: a customer's lines of one day stay together, those of a large customer spread.
+BUCKETED_BY = ("customer_id", "order_date")
+
+
+def clean_lines(raw: DataFrame, columns: Sequence[str] | None = None, buckets: int | None = None) -> DataFrame:
     """Clean order lines, one row per distinct raw line with a valid customer.
 
     Rows identical in every raw column count once. Rows whose ``ilink`` is
@@ -62,8 +66,11 @@ def clean_lines(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     large share of the lines does not concentrate in one task.
 
     With ``columns``, only these are returned. The shuffle then carries them
-    and a fingerprint of the raw row instead of the whole row.
+    and a fingerprint of the raw row instead of the whole row. With ``buckets``, lines
+    are dealt into so many partitions by ``BUCKETED_BY``; repeats meet there, so this costs no second shuffle.
     """
+    if buckets is not None and columns is None:
+        columns = clean_columns()
     valid = raw.filter(customer_number("ilink").isNotNull())
     derived = {
         "customer_id": customer_number("ilink"),
@@ -74,17 +81,24 @@ def clean_lines(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     chosen = [derived.get(c, F.col(c)).alias(c) for c in columns or clean_columns()]
     if columns is None:
         return valid.select(*chosen)
-    return valid.select(*chosen, *_fingerprint()).distinct().select(*columns)
+    marked = valid.select(*chosen, *fingerprint())
+    if buckets is not None:
+        marked = marked.repartition(buckets, *BUCKETED_BY)
+    return marked.distinct().select(*columns)
 
 
-def clean_report(raw: DataFrame) -> DataFrame:
-    """One row: raw rows, rows dropped for the customer number, repeats dropped."""
+def clean_report(raw: DataFrame, clean: DataFrame | None = None) -> DataFrame:
+    """One row: raw rows, rows dropped for the customer number, repeats dropped, rows kept.
+
+    With ``clean``, the stored result of ``clean_lines``, its rows are counted instead of removing repeats again.
+    """
     valid = customer_number("ilink").isNotNull()
     totals = raw.agg(
         F.count(F.lit(1)).alias("raw_rows"),
         F.count_if(~valid | valid.isNull()).alias("invalid_customer"),
     )
-    distinct_valid = raw.filter(valid).dropDuplicates().agg(F.count(F.lit(1)).alias("clean_rows"))
+    kept = raw.filter(valid).dropDuplicates() if clean is None else clean
+    distinct_valid = kept.agg(F.count(F.lit(1)).alias("clean_rows"))
     return totals.crossJoin(distinct_valid).select(
         "raw_rows",
         "invalid_customer",

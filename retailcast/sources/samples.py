@@ -9,7 +9,7 @@ default 0.0.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -100,5 +100,15 @@ def sample_problems(records: DataFrame) -> DataFrame:
 
 
 def write_samples(samples: DataFrame, path: str) -> None:
-    """Writes samples as JSON lines, one object per sample."""
-    samples.write.mode("errorifexists").json(path)
+    """Writes samples (the four keys and the features) as JSON lines, one object per sample."""
+    samples.select(*SAMPLE_KEYS, *SAMPLE_FEATURES).write.mode("errorifexists").json(path)
+
+
+def read_sample_files(spark: SparkSession, path: str) -> DataFrame:
+    """JSON-lines files as the records that ``read_samples`` takes.
+
+    ``shard`` is the file's name; ``line_no`` grows with the position in the file but has gaps, as
+    files are read in parallel pieces.
+    """
+    name = F.element_at(F.split(F.input_file_name(), "/"), -1)
+    return spark.read.text(path).select(name.alias("shard"), F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("record"))

@@ -14,9 +14,9 @@ Spark commits a write job as a whole, so a lost executor never leaves a
 half-written day behind. Only the pending days' partitions are read back,
 so the work per day does not grow with the table.
 
-The log also holds how many raw lines of a day were there when it was loaded.
-A day that has more (or fewer) lines by now is loaded again, so the rest of a
-load that arrived in parts is never lost.
+The log also holds the number and a hash of the raw lines that a day had when it
+was loaded. A day with other lines by now is loaded again, so the rest of a
+load that arrived in parts is never lost, even if it replaces as many lines.
 
 All pending days are committed in one Spark job, so a backlog costs one pass
 over the lines: days are independent, and the result is the same as running
@@ -34,12 +34,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retailcast.functions.columns import customer_number
-from retailcast.sources.order_lines import RAW_COLUMNS, clean_columns
+from retailcast.sources.order_lines import RAW_COLUMNS, clean_columns, fingerprint
 
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("load_day", T.DateType()),
         T.StructField("rows_seen", T.LongType()),
+        T.StructField("rows_hash", T.LongType()),
         T.StructField("rows_added", T.LongType()),
         T.StructField("committed_at", T.TimestampNTZType()),
     ]
@@ -73,16 +74,16 @@ class LoadLog:
         self.table_path = f"{root}/lines"
         self.log_path = f"{root}/load_log"
 
-    def done_days(self) -> dict[dt.date, int]:
-        """Loaded days with the raw lines that their latest run saw."""
+    def done_days(self) -> dict[dt.date, tuple[int, int]]:
+        """Loaded days with the number and hash of the raw lines that their latest run saw."""
         if not _exists(self.spark, self.log_path):
             return {}
         runs = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        latest = runs.groupBy("load_day").agg(F.max_by("rows_seen", "committed_at").alias("rows_seen"))
-        return {r.load_day: r.rows_seen for r in latest.collect()}
+        latest = runs.groupBy("load_day").agg(F.max_by(F.struct("rows_seen", "rows_hash"), "committed_at").alias("seen"))
+        return {r.load_day: tuple(r.seen) for r in latest.collect()}
 
-    def record(self, days: Sequence[dt.date], seen: dict[dt.date, int], added: dict[dt.date, int]) -> None:
-        rows = [(d, int(seen.get(d, 0)), int(added.get(d, 0)), dt.datetime.now()) for d in days]
+    def record(self, days: Sequence[dt.date], seen: dict[dt.date, tuple[int, int]], added: dict[dt.date, int]) -> None:
+        rows = [(d, *seen.get(d, (0, 0)), int(added.get(d, 0)), dt.datetime.now()) for d in days]
         self.spark.createDataFrame(rows, LOG_SCHEMA).write.mode("append").parquet(self.log_path)
 
     def table(self) -> DataFrame:
@@ -103,16 +104,24 @@ def table_rows(raw: DataFrame) -> DataFrame:
     ).select(*table_columns())
 
 
-def day_sizes(raw: DataFrame) -> dict[dt.date, int]:
-    """Raw lines per load day: a calendar, a few hundred values per year."""
-    return {r.load_day: r["count"] for r in raw.groupBy(load_day()).count().collect() if r.load_day is not None}
+def day_contents(raw: DataFrame) -> dict[dt.date, tuple[int, int]]:
+    """Number and hash of the raw lines per load day: a calendar, a few hundred values per year.
+
+    The hash doesn't depend on the order of the lines. It sums 31 bits of each line's fingerprint, which can't
+    overflow, and combines all bits.
+    """
+    one, other = fingerprint()
+    rows = raw.select(load_day(), one.alias("_one"), other.alias("_other")).filter(F.col("load_day").isNotNull())
+    total = F.sum(F.pmod("_one", F.lit(1 << 31)))
+    found = rows.groupBy("load_day").agg(F.count(F.lit(1)).alias("n"), F.xxhash64(total, F.bit_xor("_other")).alias("hash"))
+    return {r.load_day: (r.n, r.hash) for r in found.collect()}
 
 
 def pending_days(raw: DataFrame, log: LoadLog) -> list[dt.date]:
-    """Load days of ``raw`` that were never loaded, or had another number of
+    """Load days of ``raw`` that were never loaded, or had other
     lines when they were, in calendar order."""
     done = log.done_days()
-    return sorted(d for d, n in day_sizes(raw).items() if done.get(d) != n)
+    return sorted(d for d, lines in day_contents(raw).items() if done.get(d) != lines)
 
 
 def _of_days(raw: DataFrame, days: Sequence[dt.date]) -> DataFrame:
@@ -141,7 +150,7 @@ def append_days(raw: DataFrame, log: LoadLog, days: Sequence[dt.date]) -> int:
     """
     if not days:
         return 0
-    seen = day_sizes(_of_days(raw, days))
+    seen = day_contents(_of_days(raw, days))
     fresh = new_rows(raw, log, days).repartitionByRange("load_day", "customer_id").checkpoint(eager=True)
     fresh.write.mode("append").partitionBy("load_day").parquet(log.table_path)
     counts = fresh.groupBy("load_day").agg(F.count(F.lit(1)).alias("n")).collect()

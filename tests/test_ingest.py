@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from retailcast.jobs import customers, ingest as J
 from retailcast.sources import extracts as X
 from retailcast.sources import samples as S
+from retailcast.sources.scores import read_scores, write_scores
 from retailcast.streaming import load_days as L
 from tests.oracle import assert_same, duckdb_frame
 
@@ -131,6 +132,51 @@ def test_load_day_that_arrives_in_parts(spark, sf0001):
     assert L.pending_days(raw, log) == []
 
 
+def test_load_day_whose_lines_are_replaced_by_as_many(spark, sf0001):
+    lines = customers.clean_lines(customers.raw_lines(spark, sf0001))
+    day = lines.groupBy(F.to_date("loaded_at").alias("d")).count().orderBy(F.desc("count"), "d").first().d
+    raw = customers.raw_lines(spark, sf0001).filter((F.to_date("loaded_at") == day) & F.col("ilink").rlike("^[0-9]+$")).distinct()
+    half = raw.count() // 2
+    rows = raw.orderBy(*L.RAW_COLUMNS)
+    first, second = rows.limit(half).checkpoint(), rows.offset(half).limit(half).checkpoint()
+    log = L.LoadLog(spark, tempfile.mkdtemp(prefix="loads-", dir=os.environ.get("TMPDIR", "/tmp")))
+    assert L.run_load_days(first, log) == half and L.pending_days(first, log) == []
+    assert L.run_load_days(second, log) == half and log.table().count() == 2 * half
+    assert L.run_load_days(second, log) == 0
+
+
+def test_streamed_files_arrive_once(spark, sf0001):
+    raw = customers.raw_lines(spark, sf0001)
+    root = tempfile.mkdtemp(prefix="loads-", dir=os.environ.get("TMPDIR", "/tmp"))
+    early = F.col("loaded_at") < F.lit("2017-06-01").cast("timestamp_ntz")
+    start = lambda: L.stream_load_days(spark, f"{root}/landing", raw.schema, f"{root}/table", f"{root}/progress").awaitTermination()
+    raw.filter(early).coalesce(1).write.parquet(f"{root}/landing")
+    start()
+    raw.filter(~early).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+    start()
+    start()
+    expected = customers.clean_lines(raw)
+    table = L.LoadLog(spark, f"{root}/table").table().select(*expected.columns)
+    assert table.count() == expected.count() and table.exceptAll(expected).isEmpty()
+
+
+def test_samples_survive_a_round_trip(spark, sf0001, tmp_path):
+    samples = J.read_sample_records(spark, sf0001)
+    S.write_samples(samples, str(tmp_path / "samples"))
+    back = S.read_samples(S.read_sample_files(spark, str(tmp_path / "samples")))
+    keep = [c for c in samples.columns if c not in ("shard", "line_no")]
+    assert back.count() == samples.count() > 0
+    assert back.select(keep).exceptAll(samples.select(keep)).isEmpty()
+
+
+def test_scores_survive_a_round_trip(spark, tmp_path):
+    # scores made up for the test
+    rows = [("0000000042", "Knit Tops", 0.125), ("7", 'With "quotes", and commas', 1 / 3), ("8", None, None)]
+    scores = spark.createDataFrame(rows, "customer_id string, department_name string, p_buy double")
+    write_scores(scores, str(tmp_path / "scores"))
+    assert sorted(read_scores(spark, str(tmp_path / "scores")).collect()) == sorted(scores.collect())
+
+
 def test_quoted_fields_of_extracts(spark):
     # made-up extract lines
     long = "x" * 100_000

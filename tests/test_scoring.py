@@ -111,3 +111,19 @@ def test_latest_scores_keeps_latest_date_only(spark):
     )
     got = {(r.customer_id, r.department_name) for r in latest_scores(load_scores(raw)).collect()}
     assert got == {(1, "Dresses"), (2, "Pants")}
+
+
+def test_long_top_lists_with_ties(spark):
+    # 60,000 scores made up for the test, with many ties and one department that holds nearly all
+    rows = spark.range(60_000).selectExpr(
+        "id as customer_id", "case when id % 100 = 0 then null when id % 50 = 1 then 'Pants' else 'Dresses' end as department_name",
+        "round(pmod(hash(id), 1000) / 1000, 2) as p_buy",
+    )
+    got = campaign.top_per_department(rows, 20_000).toPandas()
+    every = rows.toPandas().sort_values(["p_buy", "customer_id"], ascending=[False, True])
+    assert len(got) == 20_000 + 1_200 + 600
+    for name, part in got.groupby("department_name", dropna=False):
+        of = every[every.department_name.isna() if name is None or name != name else every.department_name == name]
+        part = part.sort_values("rank")
+        assert part["rank"].tolist() == list(range(1, len(part) + 1))
+        assert part.customer_id.tolist() == of.customer_id.head(20_000).tolist()

@@ -47,9 +47,9 @@ def _lloyd_best(x, k, starts=20, seed=0):
 
 def test_elbow(points, matrix):
     _, x = matrix
-    got = {r.k: r.wss for r in P.kmeans_elbow(points, P.SEGMENT_FEATURES, [1, 2, 3], 42, 4).collect()}
+    got = {r.k: r.wss for r in P.kmeans_elbow(points, P.SEGMENT_FEATURES, range(1, 9), 42, 4).collect()}
     assert got[1] == pytest.approx(((x - x.mean(axis=0)) ** 2).sum(), rel=1e-9)
-    for k in (2, 3):
+    for k in range(2, 9):
         assert got[k] <= _lloyd_best(x, k) * 1.05
         assert got[k] <= got[k - 1] * (1 + 1e-9)
 
@@ -83,9 +83,10 @@ def _silhouette(x, labels):
     return out.mean()
 
 
-def test_silhouette_close_to_exact(points, matrix):
+@pytest.mark.parametrize("k", [2, 3, 4])
+def test_silhouette_close_to_exact(points, matrix, k):
     ids, x = matrix
-    clusters = P.assign_segments(points, 3, 42, 2)
+    clusters = P.assign_segments(points, k, 42, 2)
     labels = clusters.toPandas().set_index("customer_id").loc[ids, "cluster"].to_numpy()
     cells = P.KMeans(k=200, seed=42, maxIter=50, featuresCol="features", predictionCol="cell").fit(points)
     got = P.mean_silhouette(points, clusters, cells.transform(points).select("customer_id", "cell"),
