@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from retailcast.functions.columns import pad_id
 from retailcast.jobs import ingest, panels
 from retailcast.jobs.common import bucketed_lines, lines
+from retailcast.jobs.propensity import RECORD_DAYS
 from retailcast.plans import campaign as C
 from retailcast.plans import models as M
 from retailcast.plans import propensity as PP
@@ -38,10 +39,8 @@ PROPENSITY_FOREST = M.ForestConfig(trees=50, max_depth=30, bootstrap=False, seed
 DEPARTMENT_FOREST = M.ForestConfig(trees=100, max_depth=10, bootstrap=True, seed=PROPENSITY_SEED)
 #: Share of sample rows (by customer order) on the training side.
 TRAIN_SHARE = 0.7
-#: Recency and cadence of the stored records where a window has none. Samples
-#: that the saved model scores must use the same value.
-RECORD_DAYS = 122
-#: The production run: the latest reference date.
+#: The production run: the latest reference date. Where a window has no lines, samples for the saved
+#: model must have the same recency and cadence as the records that trained it.
 PRODUCTION_RUN = PP.SampleConfig(start=dt.date(2018, 2, 18), end=dt.date(2018, 6, 30), lookback=60, lookahead=30,
                                  mode="production", missing_days=RECORD_DAYS)
 #: The evaluation run: one labelled reference date after the training range.
@@ -133,9 +132,7 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and lift of the saved propensity model on the evaluation
     samples, down the ranked list. Writes the list with one row per customer
     as headerless ``customer,department,score`` CSV files to a new run folder."""
-    path, _ = _propensity(spark, data_dir)
-    model, defaults = M.load_model(spark, path)
-    scored = M.scored(model, eval_samples(spark, data_dir).na.fill(defaults)).select(
+    scored = scored_samples(spark, data_dir, eval_samples(spark, data_dir)).select(
         "customer_id", "department_name", F.col("ref_date").alias("reference_date"), "p_buy",
         F.col("outcome").alias("true_class"),
     ).checkpoint(eager=True)
@@ -180,15 +177,18 @@ def backtest_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
                                          "best_precision double, best_lift double")
 
 
+def scored_samples(spark: SparkSession, data_dir: str, samples: DataFrame) -> DataFrame:
+    """``samples`` with ``p_buy`` of the saved propensity model."""
+    path, _ = _propensity(spark, data_dir)
+    model, defaults = M.load_model(spark, path)
+    return M.scored(model, samples.na.fill(defaults))
+
+
 def score_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores the production samples with the saved propensity model, writes
     headerless ``customer,department,score`` CSV files to a new run folder,
     and returns every sample's score, class and confidence."""
-    path, _ = _propensity(spark, data_dir)
-    model, defaults = M.load_model(spark, path)
-    samples = production_samples(spark, data_dir).na.fill(defaults)
-    s = M.scored(model, samples)
-    out = s.select(
+    out = scored_samples(spark, data_dir, production_samples(spark, data_dir)).select(
         pad_id("customer_id").alias("customer_id"),
         "department_name",
         "ref_date",

@@ -7,6 +7,7 @@ The configured run covers order dates 2017-10-01 to 2018-02-10 with a
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from retailcast.jobs.common import lines
 from retailcast.plans import features
 from retailcast.plans import propensity as P
 from retailcast.schema import CATEGORY_MIX
+from retailcast.sources.samples import SAMPLE_FEATURES
 
 #: The configured training run.
 TRAIN_RUN = P.SampleConfig(start=dt.date(2017, 10, 1), end=dt.date(2018, 2, 10), lookback=60, lookahead=30)
@@ -62,6 +64,18 @@ def declared_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_table(lines(spark, data_dir, columns), TRAIN_RUN, DECLARED)
 
 
+#: Recency and cadence of stored sample records where a window has none.
+RECORD_DAYS = 122
+#: The features of stored sample records that depend on the window's lines.
+WINDOW_FEATURES = tuple(f for f in SAMPLE_FEATURES if not f.startswith("dept_is_"))
+
+
+def late_line_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far late-loaded lines make the features seen on the day differ from those that training computes."""
+    ls = lines(spark, data_dir, [*P.LINE_COLUMNS, "loaded_at"])
+    return P.late_line_effect(ls, replace(TRAIN_RUN, missing_days=RECORD_DAYS), WINDOW_FEATURES)
+
+
 def recency_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days since the latest window purchase, overall and in the department."""
     return P.feature_rows(lines(spark, data_dir, P.LINE_COLUMNS), TRAIN_RUN, P.recency_columns(TRAIN_RUN))
@@ -298,3 +312,46 @@ SELECT l.department_name, l.ref_date, l.asof_date, CAST(s.dept_share_knit_tops A
   CAST(s.dept_share_woven_shirts AS DOUBLE) AS dept_share_woven_shirts,
   CAST(s.dept_share_dresses AS DOUBLE) AS dept_share_dresses, CAST(s.dept_share_pants AS DOUBLE) AS dept_share_pants
 FROM latest l JOIN sale_days s ON s.department_name = l.department_name AND s.order_date = l.asof_date"""
+
+
+def _late_sql() -> str:
+    """Every window feature twice: of all lines, and of those loaded by the end of the reference date."""
+
+    def features(seen: str) -> dict[str, str]:
+        mine = f"FILTER (WHERE line_date IS NOT NULL AND {seen})"
+        here = f"FILTER (WHERE line_department = department_name AND {seen})"
+        total = lambda x, lines: f"coalesce(CAST(sum(coalesce({x}, 0)) {lines} AS DOUBLE), 0)"
+        per_line = lambda x, lines: f"coalesce({total(x, lines)} / nullif(count(line_date) {mine}, 0), 0)"
+        last = lambda lines: f"coalesce(any_value(ref_date) - max(line_date) {lines}, {RECORD_DAYS})"
+        days = f"count(DISTINCT line_date) {mine}"
+        gap = f"(max(line_date) {mine} - min(line_date) {mine}) / ({days} - 1)"
+        has = lambda x: f"coalesce(max(CAST({x} IS NOT NULL AS INTEGER)) {mine}, 0)"
+        return {
+            "sum_past_shipped_sold_amt": total("shipped_sold_amt", mine),
+            "avg_past_shipped_sold_amt": per_line("shipped_sold_amt", mine),
+            "sum_past_shipped_qty": total("shipped_qty", mine),
+            "sum_past_returned_sold_amt": total("returned_sold_amt", mine),
+            "sum_past_shipped_sold_amt_in_department": total("shipped_sold_amt", here),
+            "avg_past_shipped_sold_amt_in_department": per_line("shipped_sold_amt", here),
+            "most_recent_past_order_days_ago": last(mine),
+            "most_recent_past_order_days_ago_in_department": last(here),
+            "num_past_orders": f"count(line_date) {mine}",
+            "num_past_orders_in_department": f"count(line_date) {here}",
+            "user_age": f"coalesce((any_value(ref_date) - min(birth_date) {mine}) / 365.0, 0)",
+            "avg_days_between_orders": f"CASE WHEN {days} >= 2 THEN {gap} ELSE {RECORD_DAYS} END",
+            "has_first_order_date": has("first_order_date"),
+            "has_prior_order_date": has("prior_order_date"),
+        }
+
+    columns = [f"CAST({v} AS DOUBLE) AS final_{k}" for k, v in features("true").items()]
+    columns += [f"CAST({v} AS DOUBLE) AS seen_{k}" for k, v in features("loaded_at < ref_date + 1").items()]
+    rows = [
+        f"""SELECT '{f}' AS feature, count(*) AS n_samples, count(*) FILTER (WHERE abs(seen_{f} - final_{f}) > 1e-6) AS n_changed,
+  count(*) FILTER (WHERE abs(seen_{f} - final_{f}) > 1e-6) / nullif(count(*), 0) AS share_changed,
+  avg(seen_{f}) AS mean_seen, avg(final_{f}) AS mean_final, avg(abs(seen_{f} - final_{f})) AS mean_abs_change FROM twice"""
+        for f in WINDOW_FEATURES
+    ]
+    return SPINE_SQL + f", twice AS (SELECT {', '.join(columns)} FROM win GROUP BY customer_id, department_name, ref_date)\n" + "\nUNION ALL ".join(rows)
+
+
+LATE_LINE_EFFECT_SQL = _late_sql()

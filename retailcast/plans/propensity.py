@@ -53,7 +53,8 @@ class SampleConfig:
     ends included. ``missing_days`` stands for recency and cadence where the
     window has none; by default it is the range's length. ``measures`` are the
     amounts whose sums and means are features, and ``history_dates`` the dates
-    whose presence is one: one more entry adds its four (two) columns.
+    whose presence is one: one more entry adds its four (two) columns. With ``as_seen``,
+    features use only lines that had been loaded by the end of the reference date.
     """
 
     start: dt.date
@@ -67,6 +68,7 @@ class SampleConfig:
     missing_days: int | None = None
     measures: tuple[str, ...] = LOOKBACK_MEASURES
     history_dates: tuple[str, ...] = HISTORY_DATES
+    as_seen: bool = False
 
     @property
     def default_days(self) -> int:
@@ -180,6 +182,9 @@ def customer_days(lines: DataFrame, cfg: SampleConfig, lo: dt.date, hi: dt.date,
     label window (``in_span``), and those that decide eligibility (an
     emailable target-department line from ``first_date`` to ``hi``). In train
     mode everything stays inside the configured range.
+
+    With ``as_seen``, a day has one more row per later load: ``load_day`` is the first reference date
+    that could see the lines, and most are loaded before the first one whose window holds them.
     """
     span_lo = lo - dt.timedelta(days=cfg.lookback - 1)
     span_hi = hi + dt.timedelta(days=cfg.lookahead - 1)
@@ -209,7 +214,8 @@ def customer_days(lines: DataFrame, cfg: SampleConfig, lo: dt.date, hi: dt.date,
         aggs.append(F.count_if(is_d).alias(f"n__{k}"))
         aggs.extend(F.sum(F.when(is_d, nz(m))).alias(f"s_{m}__{k}") for m in cfg.measures)
         aggs.extend(F.max(F.when(is_d, F.col(c).isNotNull().cast("int"))).alias(f"h_{c}__{k}") for c in cfg.history_dates)
-    return src.groupBy("customer_id", "order_date").agg(*aggs)
+    loaded = [F.greatest(F.to_date("loaded_at"), F.date_add("order_date", 1)).alias("load_day")] if cfg.as_seen else []
+    return src.groupBy("customer_id", "order_date", *loaded).agg(*aggs)
 
 
 def _scope_aggregates(cfg: SampleConfig, back: Column, ahead: Column, with_dates: bool) -> list[Column]:
@@ -218,12 +224,14 @@ def _scope_aggregates(cfg: SampleConfig, back: Column, ahead: Column, with_dates
     the label (bought in the scope on or after the reference date)."""
     n = F.col("n")
     has = n > 0
+    # a day that was loaded in parts counts once, with the first of them
+    new = has & F.col("_first_load") if cfg.as_seen else has
     out = [
         F.sum(F.when(back, n)).alias("n"),
         *[F.sum(F.when(back, F.col(f"s_{m}"))).alias(f"s_{m}") for m in cfg.measures],
         F.max(F.when(back & has, F.col("order_date"))).alias("last"),
         F.min(F.when(back & has, F.col("order_date"))).alias("first"),
-        F.count(F.when(back & has, F.lit(1))).alias("days"),
+        F.count(F.when(back & new, F.lit(1))).alias("days"),
         *[F.max(F.when(back, F.col(f"h_{c}"))).alias(f"h_{c}") for c in cfg.history_dates],
     ]
     if with_dates:
@@ -264,10 +272,14 @@ def window_aggregates(lines: DataFrame, cfg: SampleConfig, with_dates: bool = Fa
         k = _slug(dep)
         scopes.append(F.when(F.col(f"n__{k}") > 0, F.struct(
             F.lit(dep).alias("scope"), *[F.col(f"{p}__{k}").alias(p) for p in partials])))
+    row = ["customer_id", "order_date", "min_birth", *(["load_day"] if cfg.as_seen else [])]
     scoped = days.filter(F.col("in_span") == 1).select(
-        "customer_id", "order_date", "min_birth",
+        *row,
         F.explode(F.filter(F.array(*scopes), lambda x: x.isNotNull())).alias("_s"),
-    ).select("customer_id", "order_date", "min_birth", "_s.*")
+    ).select(*row, "_s.*")
+    if cfg.as_seen:
+        loads = Window.partitionBy("customer_id", "order_date", "scope").orderBy("load_day")
+        scoped = scoped.withColumn("_first_load", F.row_number().over(loads) == 1)
 
     # Every scope row feeds the reference dates whose windows contain it:
     # lookback for d < ref <= d + lookback - 1, label for d - lookahead + 1 <= ref <= d.
@@ -278,6 +290,8 @@ def window_aggregates(lines: DataFrame, cfg: SampleConfig, with_dates: bool = Fa
     contrib = scoped.withColumn(
         "ref_date", F.explode(F.when(c_lo <= c_hi, F.sequence(c_lo, c_hi)).otherwise(empty))
     ).withColumn("_spine", F.lit(0))
+    if cfg.as_seen:
+        contrib = contrib.filter((F.col("order_date") >= F.col("ref_date")) | (F.col("load_day") <= F.col("ref_date")))
     all_scopes = F.array(F.lit(ALL), *[F.lit(dep) for dep in cfg.departments])
     spine = (
         days.groupBy("customer_id")
@@ -542,3 +556,26 @@ def model_samples(lines: DataFrame, cfg: SampleConfig, features: Sequence[str] |
     rows = rows.select("*", *flags)
     names = features or [c for c in rows.columns if c not in KEYS and c != "outcome"]
     return rows.select(*KEYS, "outcome", *[F.col(f).cast("double").alias(f) for f in names])
+
+
+def late_line_effect(lines: DataFrame, cfg: SampleConfig, features: Sequence[str]) -> DataFrame:
+    """How far each feature, as the lines of the day gave it, is from its final value.
+
+    One row per feature, also without samples. Values that differ by rounding alone count as equal.
+    """
+    final = model_samples(lines, cfg, features).select(*KEYS, *[F.col(f).alias(f"final_{f}") for f in features])
+    both = model_samples(lines, replace(cfg, as_seen=True), features).join(final, list(KEYS))
+    off = {f: F.abs(F.col(f) - F.col(f"final_{f}")) for f in features}
+    sums = [
+        F.struct(F.count_if(d > 1e-6).alias("changed"), F.avg(f).alias("seen"), F.avg(f"final_{f}").alias("final"), F.avg(d).alias("off")).alias(f)
+        for f, d in off.items()
+    ]
+    rows = [
+        F.struct(
+            F.lit(f).alias("feature"), F.col("n").alias("n_samples"), F.col(f"{f}.changed").alias("n_changed"),
+            F.try_divide(F.col(f"{f}.changed").cast("double"), F.col("n")).alias("share_changed"),
+            F.col(f"{f}.seen").alias("mean_seen"), F.col(f"{f}.final").alias("mean_final"), F.col(f"{f}.off").alias("mean_abs_change"),
+        )
+        for f in features
+    ]
+    return both.agg(F.count(F.lit(1)).alias("n"), *sums).select(F.inline(F.array(*rows)))
