@@ -49,11 +49,12 @@ FEATURES = 4
 TURN = 1 << 20
 #: Tokens that a task trains on in a turn, per weight row. Each task sends the whole table, so it must have enough to learn.
 SHARE = 32
-#: Tokens per step.
-STEP = 8192
+#: Tokens per step of training, and tokens scored at once.
+STEP = 16384
+SCORED_STEP = 8192
 RATE = 3.0
 #: Rows with more gradients in a step are added up one by one, the others side by side.
-FREQUENT = 64
+FREQUENT = 24
 #: Bytes of text in a unit.
 UNIT = 16 << 20
 #: Bytes of text that are trained on or scored at once; each token takes a few hundred bytes of memory then.
@@ -311,10 +312,10 @@ def _score(shared, space: float, ending_space: np.ndarray):
                 logs, c, codes = np.log10(c + SMOOTH)[index], c[index], _codes(keys, model)[index]
                 features = _features(codes, counts)
                 score = np.where(codes < len(model.words), 0.0, logs - ending_space[(codes - len(model.words)).clip(0)])
-                for a in range(0, len(codes), STEP):
-                    token, rows, node, branch = _choices(model, features[:, a : a + STEP], codes[a : a + STEP])
+                for a in range(0, len(codes), SCORED_STEP):
+                    token, rows, node, branch = _choices(model, features[:, a : a + SCORED_STEP], codes[a : a + SCORED_STEP])
                     p = _softmax(rows, model.weights, model.prior[node])[np.arange(len(token)), branch]
-                    score[a : a + STEP] += np.bincount(token, weights=np.log10(p.astype(float) + 1e-30))
+                    score[a : a + SCORED_STEP] += np.bincount(token, weights=np.log10(p.astype(float) + 1e-30))
                 starts = np.cumsum(counts) - counts
                 parts.append(
                     pa.table(
