@@ -52,6 +52,8 @@ SHARE = 32
 #: Tokens per step of training, and tokens scored at once.
 STEP = 16384
 SCORED_STEP = 8192
+#: Branches whose probabilities are worked out at once, so few that they stay in the processor's cache.
+PIECE = 2048
 RATE = 3.0
 #: Rows with more gradients in a step are added up one by one, the others side by side.
 FREQUENT = 24
@@ -219,14 +221,16 @@ def _choices(model: Model, features: np.ndarray, codes: np.ndarray) -> tuple[np.
     return token, (features.take(token, axis=1) + node * 2654435761) % len(model.weights), node, branch
 
 
-def _softmax(rows: np.ndarray, table: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """Probabilities of the branches, from the sum of the weight rows."""
-    z = table.take(rows[0], axis=0) + prior
-    for r in rows[1:]:
-        z += table.take(r, axis=0)
-    np.exp(np.clip(z, -LARGEST, LARGEST, out=z), out=z)
-    z /= (z @ np.ones(WIDTH, np.float32))[:, None]  # a product adds up short rows faster than sum()
-    return z
+def _softmax(rows: np.ndarray, table: np.ndarray, prior: np.ndarray, node: np.ndarray) -> np.ndarray:
+    """Probabilities of the branches of each ``node``, from its ``prior`` and the sum of the weight rows."""
+    out = np.empty((len(node), WIDTH), np.float32)
+    for a in range(0, len(node), PIECE):
+        z = prior.take(node[a : a + PIECE], axis=0, out=out[a : a + PIECE], mode="clip")
+        for r in rows[:, a : a + PIECE]:
+            z += table.take(r, axis=0, mode="clip")
+        np.exp(np.clip(z, -LARGEST, LARGEST, out=z), out=z)
+        z /= (z @ np.ones(WIDTH, np.float32))[:, None]  # a product adds up short rows faster than sum()
+    return out
 
 
 def _sums(rows: np.ndarray, gradient: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -240,13 +244,13 @@ def _sums(rows: np.ndarray, gradient: np.ndarray) -> tuple[np.ndarray, np.ndarra
     ends = runs(flat)
     order = np.argsort(-np.diff(ends), kind="stable")
     start, n = ends[:-1][order], np.diff(ends)[order]
-    total = gradient.take(source[start], axis=0)
+    total = gradient.take(source[start], axis=0, mode="clip")
     frequent = int(np.count_nonzero(n > FREQUENT))
     for i in range(frequent):
-        total[i] = gradient.take(source[start[i] : start[i] + n[i]], axis=0).sum(0)
+        total[i] = np.ones(n[i], np.float32) @ gradient.take(source[start[i] : start[i] + n[i]], axis=0, mode="clip")
     for k in range(1, int(n[frequent:].max(initial=1))):
         more = int(np.searchsorted(-n, -k))  # rows that occur more than k times
-        total[frequent:more] += gradient.take(source[start[frequent:more] + k], axis=0)
+        total[frequent:more] += gradient.take(source[start[frequent:more] + k], axis=0, mode="clip")
     return flat[start], n, total
 
 
@@ -271,7 +275,7 @@ def _train(shared):
             steps = max(1, len(codes) // STEP)
             for i in range(steps):
                 _, rows, node, branch = _choices(model, features[:, i::steps], codes[i::steps])
-                p = _softmax(rows, weights, model.prior[node])
+                p = _softmax(rows, weights, model.prior, node)
                 p[np.arange(len(p)), branch] -= 1
                 _descend(weights, seen, rows, p)
             examples += len(codes)
@@ -314,7 +318,7 @@ def _score(shared, space: float, ending_space: np.ndarray):
                 score = np.where(codes < len(model.words), 0.0, logs - ending_space[(codes - len(model.words)).clip(0)])
                 for a in range(0, len(codes), SCORED_STEP):
                     token, rows, node, branch = _choices(model, features[:, a : a + SCORED_STEP], codes[a : a + SCORED_STEP])
-                    p = _softmax(rows, model.weights, model.prior[node])[np.arange(len(token)), branch]
+                    p = _softmax(rows, model.weights, model.prior, node)[np.arange(len(token)), branch]
                     score[a : a + SCORED_STEP] += np.bincount(token, weights=np.log10(p.astype(float) + 1e-30))
                 starts = np.cumsum(counts) - counts
                 parts.append(
