@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from retailcast.functions.columns import pad_id
 from retailcast.jobs import ingest, panels
 from retailcast.jobs.common import bucketed_lines, lines
-from retailcast.jobs.propensity import RECORD_DAYS
+from retailcast.jobs.propensity import RECORD_DAYS, TRAIN_RUN
 from retailcast.plans import campaign as C
 from retailcast.plans import models as M
+from retailcast.plans import panels as P
 from retailcast.plans import propensity as PP
 from retailcast.plans import sampling as S
 from retailcast.plans.profiling import feature_drift as feature_shift
@@ -227,6 +228,39 @@ def train_department_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _forest_report(spark, train, test, label, features, "department_forest")
 
 
+def baseline_vs_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the 60-day propensity features predict Pants buyers better than the 30-day baseline features.
+
+    Both forests are trained and judged on the same customers, dates and labels: those of the
+    baseline dataset, of which a fifth of the customers is held out. Returns, per ``model``, the rows of
+    both sides and, on the holdout, the purchase rate, the AUC, and precision and lift in the
+    best-scored tenth. What can't be computed is NULL: all figures of a model whose training side lacks a class.
+    """
+    checkpoint_root(spark)
+    ls = bucketed_lines(spark, data_dir, sorted({*P.LINE_COLUMNS, *PP.LINE_COLUMNS}))
+    label, keys = "outcome_pants", ["customer_id", "ref_date"]
+    rows = panels.impute_training_means(spark, data_dir, ls).checkpoint(eager=True)
+    run = PP.SampleConfig(start=panels.ROLLING.start, end=panels.ROLLING.end, lookback=TRAIN_RUN.lookback,
+                          departments=(panels.ROLLING.label_department,), missing_days=TRAIN_RUN.default_days)
+    window = PP.features_at(ls, rows, run).drop("department_name")
+    features = {
+        "baseline": [c for c in rows.columns if c not in BASELINE_KEYS and c != label],
+        "challenger": [c for c in window.columns if c not in keys],
+    }
+    # in a struct each, the two sets may have names in common
+    both = rows.na.fill(0.0, subset=features["baseline"]).select(
+        *keys, "side", label, F.struct(*features["baseline"]).alias("baseline")
+    ).join(window.select(*keys, F.struct(*features["challenger"]).alias("challenger")), keys).checkpoint(eager=True)
+
+    report = []
+    for model, names in features.items():
+        data = both.select(*keys, "side", label, *[F.col(f"{model}.{c}").alias(c) for c in names])
+        train, holdout = data.filter("side = 'train'"), data.filter("side = 'holdout'")
+        report.append((model, train.count(), *M.holdout_quality(train, holdout, label, names, keys, DEPARTMENT_FOREST)))
+    return spark.createDataFrame(report, "model string, n_train bigint, n_holdout bigint, base_rate double, auc double, "
+                                         "top_precision double, top_lift double")
+
+
 MONTHLY_KEYS = ("customer_id", "department_name", "year", "month")
 
 

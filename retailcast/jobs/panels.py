@@ -68,10 +68,10 @@ def baseline_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return _saved_baseline(spark, data_dir)
 
 
-def impute_training_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_training_means(spark: SparkSession, data_dir: str, ls: DataFrame | None = None) -> DataFrame:
     """Baseline rows with their customer split side, and missing deviations
-    and variances filled with the training side's means."""
-    ls = bucketed_lines(spark, data_dir, P.LINE_COLUMNS)
+    and variances filled with the training side's means. ``ls``: the clean lines, if they are at hand."""
+    ls = bucketed_lines(spark, data_dir, P.LINE_COLUMNS) if ls is None else ls
     sides = S.split_by_customer(ls, "customer_id", TRAIN_TENTHS)
     rows = _saved_baseline(spark, data_dir, ls).join(sides, "customer_id", "left")
     train = rows.filter(F.col("side") == "train")

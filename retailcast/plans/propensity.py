@@ -249,7 +249,7 @@ def _partial_names(cfg: SampleConfig) -> list[str]:
     return ["n", *[f"s_{m}" for m in cfg.measures], *[f"h_{c}" for c in cfg.history_dates]]
 
 
-def window_aggregates(lines: DataFrame, cfg: SampleConfig, with_dates: bool = False) -> DataFrame:
+def window_aggregates(lines: DataFrame, cfg: SampleConfig, with_dates: bool = False, spine: DataFrame | None = None) -> DataFrame:
     """Per (customer, reference date, scope) of eligible customers, where the
     scope is ``ALL`` or a target department: the window aggregates.
 
@@ -259,11 +259,18 @@ def window_aggregates(lines: DataFrame, cfg: SampleConfig, with_dates: bool = Fa
     reference dates whose lookback or label window holds its day. The days
     are partitioned by customer first, so the explode and the aggregate run
     in one stage without another shuffle.
+
+    A ``spine`` of (customer_id, ref_date) takes the place of the eligible customers
+    and the reference dates; its dates lie in the configured range.
     """
-    fixed = cfg.ref_date is not None and cfg.active_days is not None
-    ext = None if fixed else observed_extent(lines, cfg)
-    lo, hi = reference_bounds(lines, cfg, extent=ext)
-    first_date = ext[0] if cfg.active_days is None else lo - dt.timedelta(days=cfg.active_days)
+    if spine is not None:
+        lo = first_date = cfg.start
+        hi = cfg.end
+    else:
+        fixed = cfg.ref_date is not None and cfg.active_days is not None
+        ext = None if fixed else observed_extent(lines, cfg)
+        lo, hi = reference_bounds(lines, cfg, extent=ext)
+        first_date = ext[0] if cfg.active_days is None else lo - dt.timedelta(days=cfg.active_days)
     days = customer_days(lines, cfg, lo, hi, first_date).repartition("customer_id")
 
     partials = _partial_names(cfg)
@@ -293,15 +300,13 @@ def window_aggregates(lines: DataFrame, cfg: SampleConfig, with_dates: bool = Fa
     if cfg.as_seen:
         contrib = contrib.filter((F.col("order_date") >= F.col("ref_date")) | (F.col("load_day") <= F.col("ref_date")))
     all_scopes = F.array(F.lit(ALL), *[F.lit(dep) for dep in cfg.departments])
-    spine = (
-        days.groupBy("customer_id")
-        .agg(F.max("eligible").alias("eligible"))
-        .filter(F.col("eligible") == 1)
-        .select("customer_id", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("ref_date"))
-        .select("customer_id", "ref_date", F.explode(all_scopes).alias("scope"))
-        .withColumn("_spine", F.lit(1))
-    )
-    stacked = contrib.unionByName(spine, allowMissingColumns=True)
+    if spine is None:
+        eligible = days.groupBy("customer_id").agg(F.max("eligible").alias("eligible")).filter(F.col("eligible") == 1)
+        spine = eligible.select("customer_id", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("ref_date"))
+    else:
+        spine = spine.repartition("customer_id")
+    wanted = spine.select("customer_id", "ref_date", F.explode(all_scopes).alias("scope")).withColumn("_spine", F.lit(1))
+    stacked = contrib.unionByName(wanted, allowMissingColumns=True)
     back = F.col("order_date") < F.col("ref_date")
     ahead = F.col("order_date") >= F.col("ref_date")
     aggs = [F.max("_spine").alias("_spine"), F.min(F.when(back, F.col("min_birth"))).alias("min_birth")]
@@ -321,7 +326,7 @@ def _dept_fields(cfg: SampleConfig, with_dates: bool) -> list[str]:
     )
 
 
-def spine_window_rows(lines: DataFrame, cfg: SampleConfig, with_dates: bool = False) -> DataFrame:
+def spine_window_rows(lines: DataFrame, cfg: SampleConfig, with_dates: bool = False, spine: DataFrame | None = None) -> DataFrame:
     """One row per spine row (customer, department, ref_date) with the raw
     window aggregates: overall columns as ``all_*``, department ones as ``dep_*``.
 
@@ -331,7 +336,7 @@ def spine_window_rows(lines: DataFrame, cfg: SampleConfig, with_dates: bool = Fa
     ``collect_list``, which needs an object-based aggregate) are computed
     only when ``with_dates`` asks for them.
     """
-    agg = window_aggregates(lines, cfg, with_dates)
+    agg = window_aggregates(lines, cfg, with_dates, spine)
     fields = _dept_fields(cfg, with_dates)
     overall = [f for f in fields if f != "label"]
     w = Window.partitionBy("customer_id", "ref_date")
@@ -511,6 +516,16 @@ def feature_columns(cfg: SampleConfig) -> list[Column]:
     )
 
 
+def features_at(lines: DataFrame, rows: DataFrame, cfg: SampleConfig) -> DataFrame:
+    """Keys and window features of the (customer_id, ref_date) of ``rows``, for each department of ``cfg``.
+
+    Windows reach back over lines of any date; the configured range only has to hold the
+    reference dates. Rows that repeat give one row, and a customer without lines gets the defaults.
+    """
+    cfg = replace(cfg, mode="eval", lookahead=1)  # no labels, so no lines after the reference date
+    return spine_window_rows(lines, cfg, spine=rows.select("customer_id", "ref_date")).select(*KEYS, *feature_columns(cfg))
+
+
 def training_samples(lines: DataFrame, cfg: SampleConfig) -> DataFrame:
     """Keys, ``outcome`` and the 61 point-in-time features.
 
