@@ -5,9 +5,8 @@
    a partner if enough of its n-grams occur elsewhere; most have not.
 3. The n-grams of the others are put in one global order, rarest first. Two
    similar sets share one of their first n-grams, which joins them to a family.
-4. In each family a prefix tree holds the ordered sets. A set is looked up
-   against all others in one walk: n-grams on a shared path are counted once,
-   and a subtree is skipped when what remains of it cannot make up the overlap.
+4. In each family a prefix tree holds the ordered sets. Hundreds of sets are looked up
+   against all others in one walk, and n-grams on a shared path are counted once.
 
 Families of very many sets (one text copied with small changes all over the
 corpus) are split into blocks; see ``_across``.
@@ -33,6 +32,12 @@ WORDS = 5
 PERCENT = 75
 #: Most sets that one task joins at once.
 BLOCK = 5_000
+#: Most sets, and about the most n-grams, that one walk down a prefix tree looks up.
+WALK_SETS, WALK_GRAMS = 512, 500_000
+#: Up to so many nodes that hold an n-gram, they are counted one by one.
+FEW_NODES = 16
+#: Sets that are looked up before the largest group is known.
+FIRST_SETS = 32
 
 ORDERED = "id bigint, size int, grams array<bigint>"
 ORDERED_NAMES = ("id", "size", "grams")
@@ -181,85 +186,103 @@ def _relate(percent: int):
 
 
 class PrefixTree:
-    """Ordered sets in a prefix tree, kept as a list of paths.
+    """Ordered sets in a prefix tree.
 
-    Paths are sorted, so each shares its beginning with the one before; only
-    the rest is stored. Walking the list visits the tree depth first.
+    A node holds the n-grams between two branches; ``own`` tells the node in which a set ends.
     """
 
     def __init__(self, sets: list[np.ndarray], sizes: np.ndarray, percent: int):
-        self.percent, self.sets, self.sizes = percent, sets, sizes
+        self.percent, self.sizes = percent, sizes
+        self.lengths = np.array([len(s) for s in sets])
+        self.cuts = np.concatenate([[0], np.cumsum(self.lengths)])
+        _, self.grams = np.unique(np.concatenate(sets), return_inverse=True)
         raw = [s.astype(">u8").tobytes() for s in sets]
-        self.order = sorted(range(len(sets)), key=raw.__getitem__)
-        self.shared = np.zeros(len(sets), np.int64)
-        for k in range(1, len(sets)):
-            a, b = sets[self.order[k - 1]], sets[self.order[k]]
-            n = min(len(a), len(b))
-            differ = np.flatnonzero(a[:n] != b[:n])
-            self.shared[k] = differ[0] if len(differ) else n
-        rest = [sets[i][d:] for i, d in zip(self.order, self.shared)]
-        self.ends = np.concatenate([[0], np.cumsum([len(r) for r in rest])])
-        self.edges = np.concatenate(rest) if rest else np.zeros(0, np.uint64)
-        self.length = np.array([len(sets[i]) for i in self.order])
-        # the longest path in the subtree that branches off with each path
-        self.reach = self.length.copy()
-        open_: list[int] = []
-        for k in range(len(sets) - 1, -1, -1):
-            while open_ and self.shared[open_[-1]] > self.shared[k]:
-                self.reach[k] = max(self.reach[k], self.reach[open_.pop()])
-            open_.append(k)
-
-    def similar(self, probe: int, wanted: np.ndarray) -> list[int]:
-        """The wanted sets that are similar to set ``probe``."""
-        mine = np.sort(self.sets[probe])
-        at = np.searchsorted(mine, self.edges).clip(max=len(mine) - 1)
-        hits = np.concatenate([[0], np.cumsum(mine[at] == self.edges)])
-        found, size, percent = [], int(self.sizes[probe]), self.percent
-        sizes = self.sizes[self.order]
-        # 100 * overlap >= percent * (size + other - overlap)
-        needed = -(-percent * (size + sizes) // (100 + percent))
-        possible = (np.minimum(size, sizes) >= needed) & wanted[self.order]
-        overlap = np.zeros(int(self.length.max(initial=0)) + 1, np.int64)
-        known = 0  # the path so far, up to which overlap is filled in
-        least = size * percent / 100
-        shared, ends, length, reach = (x.tolist() for x in (self.shared, self.ends, self.length, self.reach))
-        for k in range(len(shared)):
-            depth = min(shared[k], known)
-            if depth < shared[k]:  # below a subtree that was skipped
-                known = depth
-                continue
-            a, b = ends[k], ends[k + 1]
-            have = overlap[depth]
-            if have + reach[k] - depth < least:
-                known = depth  # no path below here can reach the overlap
-                continue
-            overlap[depth + 1 : length[k] + 1] = have + hits[a + 1 : b + 1] - hits[a]
-            known = length[k]
-            if possible[k] and overlap[known] >= needed[k]:
-                found.append(self.order[k])
-        return found
+        order = sorted(range(len(sets)), key=raw.__getitem__)
+        # per node: its parent, the depths where it starts and ends, and a set that goes through it
+        parent, start, end, through = [-1], [0], [0], [order[0]]
+        self.own, path, before = np.zeros(len(sets), np.int64), [0], None
+        for i in order:
+            shared = 0
+            if before is not None:
+                n = min(len(sets[i]), len(sets[before]))
+                differ = np.flatnonzero(sets[i][:n] != sets[before][:n])
+                shared = int(differ[0]) if len(differ) else n
+            below = None
+            while end[path[-1]] > shared:
+                below = path.pop()
+            if end[path[-1]] < shared:  # branches off inside a node, whose upper part becomes a new one
+                parent.append(parent[below]), start.append(start[below]), end.append(shared), through.append(through[below])
+                parent[below], start[below] = len(parent) - 1, shared
+                path.append(len(parent) - 1)
+            if len(sets[i]) > shared:
+                parent.append(path[-1]), start.append(shared), end.append(len(sets[i])), through.append(i)
+                path.append(len(parent) - 1)
+            self.own[i], before = path[-1], i
+        self.parent, start, end = parent, np.array(start), np.array(end)
+        self.downwards = np.argsort(end).tolist()[1:]  # a node ends after its parent; the root is empty
+        # the nodes that hold each n-gram
+        size = end - start
+        at = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + np.repeat(self.cuts[through] + start, size)
+        node, gram = np.repeat(np.arange(len(size)), size), self.grams[at]
+        self.nodes = node[np.argsort(gram, kind="stable")]
+        self.held = np.concatenate([[0], np.cumsum(np.bincount(gram))])
+
+    def blocks(self, probes: np.ndarray) -> Iterator[np.ndarray]:
+        """Cuts ``probes`` into runs that fit one walk."""
+        weight = np.maximum(np.cumsum(self.lengths[probes]) // WALK_GRAMS, np.arange(len(probes)) // WALK_SETS)
+        return iter(np.split(probes, np.flatnonzero(np.diff(weight)) + 1)) if len(probes) else iter(())
+
+    def similar(self, probes: np.ndarray) -> np.ndarray:
+        """Which sets (columns) are similar to each of the sets ``probes`` (rows), from one walk down the tree."""
+        each = self.lengths[probes]
+        which = np.repeat(np.arange(len(probes)), each)
+        gram = self.grams[np.arange(len(which)) - np.repeat(np.cumsum(each) - each, each) + np.repeat(self.cuts[probes], each)]
+        nodes = self.held[gram + 1] - self.held[gram]
+        few = nodes <= FEW_NODES
+        times, first = nodes[few], self.held[gram[few]]
+        at = self.nodes[np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(first, times)]
+        shape = (len(self.parent), len(probes))
+        overlap = np.bincount(at * shape[1] + np.repeat(which[few], times), minlength=shape[0] * shape[1]).reshape(shape).astype(np.float32)
+        # n-grams in many nodes are counted by a product of two 0/1 matrices
+        many, column = np.unique(gram[~few], return_inverse=True)
+        for lo in range(0, len(many), WALK_SETS):
+            some = many[lo : lo + WALK_SETS]
+            held, has = np.zeros((shape[0], len(some)), np.float32), np.zeros((len(some), shape[1]), np.float32)
+            for k, g in enumerate(some):
+                held[self.nodes[self.held[g] : self.held[g + 1]], k] = 1
+            here = (column >= lo) & (column < lo + len(some))
+            has[column[here] - lo, which[~few][here]] = 1
+            overlap += held @ has
+        for node in self.downwards:
+            overlap[node] += overlap[self.parent[node]]
+        found = overlap[self.own].T.astype(np.int64)
+        return 100 * found >= self.percent * (self.sizes[probes][:, None] + self.sizes[None] - found)
 
 
 def linked(sets: list[np.ndarray], sizes: np.ndarray, percent: int, known: np.ndarray | None = None) -> np.ndarray:
     """The group (smallest index) of each set, groups being joined by similar pairs.
 
-    First, sets taken in turn gather those similar to them, unless groups are
-    ``known`` already. Then every set outside the largest group is compared with
+    A first few sets gather those similar to them, unless groups are ``known`` already.
+    Then every set outside the largest group is compared with
     all others; two sets inside it need no comparison, as they are joined.
     """
-    tree, group = PrefixTree(sets, sizes, percent), np.full(len(sets), -1)
+    tree, group = PrefixTree(sets, sizes, percent), np.arange(len(sets))
     if known is not None:
         _, first, inverse = np.unique(known, return_index=True, return_inverse=True)
         group = first[inverse]
-    for i in np.flatnonzero(group < 0).tolist():
-        if group[i] < 0:
-            group[i] = i
-            group[tree.similar(i, group < 0)] = i
-    largest = np.bincount(group).argmax()
-    for i in np.flatnonzero(group != largest).tolist():
-        for j in tree.similar(i, group != group[i]):
-            a, b = sorted((group[i], group[j]))
-            group[group == b] = a
+
+    def compare(probes: np.ndarray) -> None:
+        for block in tree.blocks(probes):
+            for near in tree.similar(block):
+                joined = np.unique(group[near])
+                if len(joined) > 1:
+                    group[np.isin(group, joined)] = joined[0]
+
+    tried = np.arange(0 if known is not None else min(len(sets), FIRST_SETS))
+    compare(tried)
+    outside = group != np.bincount(group).argmax()
+    outside[tried] = False
+    compare(np.flatnonzero(outside))
     return group
 
 
