@@ -19,7 +19,7 @@ def docs(spark):
     words = ["".join(r.choice("abcdefgh") for _ in range(r.randint(2, 8))) for _ in range(900)]
     notice = "This notice stands in every text of this made up press"
     texts = [" ".join(r.choice(words) for _ in range(r.randint(60, 150))) + f"\n{notice}" for _ in range(80)]
-    texts += [texts[0], texts[1] + " more", None, "", " \n ", notice, "too short", "again " * 300, " ".join(r.choice(words) for _ in range(20_000))]
+    texts += [texts[0], "more " + texts[1], None, "", " \n ", notice, "too short", "again " * 300, " ".join(r.choice(words) for _ in range(20_000))]
     rows = [(i, t, r.choice(["en", "de", None]), f"s{i % 3}", len(t or "")) for i, t in enumerate(texts)]
     rows += [rows[2], rows[2], (None, None, None, None, None)]
     df = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
