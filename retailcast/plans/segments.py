@@ -49,12 +49,15 @@ def feature_points(df: DataFrame, features: Sequence[str], key: str = "customer_
 
 def best_kmeans(points: DataFrame, k: int, seed: int, starts: int, max_iter: int = 300) -> KMeansModel:
     """The fit with the lowest within-cluster sum of squares among
-    ``starts`` seeded k-means|| runs (ties: the first seed), which run side by side."""
+    ``starts`` seeded k-means|| runs, which run side by side. Costs that differ by rounding alone are
+    equal, and then the first seed wins, so a rerun gives the same numbers to the clusters."""
     def fit(s: int) -> KMeansModel:
         return KMeans(k=k, seed=seed + s, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(points)
 
     with ThreadPoolExecutor(max_workers=max(1, starts)) as pool:
-        return min(pool.map(fit, range(starts)), key=lambda m: m.summary.trainingCost)
+        fitted = [(m.summary.trainingCost, m) for m in pool.map(fit, range(starts))]
+    least = min(cost for cost, _ in fitted)
+    return next(m for cost, m in fitted if cost <= least * (1 + 1e-9))
 
 
 def total_sum_of_squares(points: DataFrame, features: Sequence[str]) -> float:
