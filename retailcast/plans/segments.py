@@ -30,6 +30,8 @@ from pyspark.sql import types as T
 
 from retailcast.session import checkpoint_root
 
+#: Points that one task reads. A fit is hundreds of short jobs, whose time is that of starting their tasks.
+POINTS_PER_TASK = 100_000
 #: Yearly buyer features that segment customers.
 SEGMENT_FEATURES = ("n_lines", "sum_sold", "mean_sold", "sum_discount")
 
@@ -40,8 +42,9 @@ def feature_points(df: DataFrame, features: Sequence[str], key: str = "customer_
     ``features`` vector, in a fixed, checkpointed layout."""
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = df.select(key, *[F.col(c).cast("double").alias(c) for c in features]).na.drop("any", subset=list(features))
+    rows = rows.checkpoint(eager=True)
+    n = partitions or max(1, -(-rows.count() // POINTS_PER_TASK))
     laid_out = rows.repartition(n, key).sortWithinPartitions(key)
     vec = VectorAssembler(inputCols=list(features), outputCol="features").transform(laid_out)
     return vec.checkpoint(eager=True)

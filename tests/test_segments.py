@@ -105,3 +105,9 @@ def test_pca_matches_numpy(points, matrix):
             top[:, j] *= -1
     expected = centred @ top
     np.testing.assert_allclose(got[["pc1", "pc2"]].to_numpy(), expected, rtol=1e-7, atol=1e-6)
+
+
+def test_few_points_lie_in_one_task(spark):
+    rows = spark.range(1000).selectExpr("id AS customer_id", "id % 7 AS a").repartition(8)
+    points = P.feature_points(rows, ["a"])
+    assert points.count() == 1000 and points.rdd.getNumPartitions() == 1
