@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retailcast.jobs import panels as J
+from retailcast.plans import panels as P
 from tests.oracle import assert_same, duckdb_frame
 
 CASES = [
@@ -46,3 +47,15 @@ def test_impute_uses_training_means_only(spark, sf001):
 
 def test_monthly_dropped_count(spark, sf001):
     assert_same(J.monthly_dataset_dropped(spark, sf001), duckdb_frame(sf001, J.MONTHLY_DATASET_DROPPED_SQL))
+
+
+@pytest.mark.parametrize("name,sql", [CASES[1], CASES[4]], ids=[CASES[1][0], CASES[4][0]])
+def test_more_lines_are_dealt_into_more_tasks(spark, sf0001, monkeypatch, name, sql):
+    monkeypatch.setattr(P, "LINES_PER_TASK", 20)
+    job = {"baseline_dataset": J.baseline_rows}.get(name, getattr(J, name))
+    got = job(spark, sf0001)
+    refs = J.order_dates(spark, sf0001, J.ROLLING.start, J.ROLLING.end)
+    n_lines = refs.agg(F.sum("n_lines")).first()[0]
+    assert n_lines > 8 * 20
+    assert got.rdd.getNumPartitions() == -(-n_lines // 20)
+    assert_same(got, duckdb_frame(sf0001, sql), rel=1e-8, abs_=1e-8)
